@@ -9,10 +9,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finmart.plans import checks, cost, reports
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from finmart.operators import incremental
+from finmart.plans import analytics, checks, cost, history, incremental_facts, ingest, reports
 from finmart.plans.warehouse import Warehouse
 from finmart.schemas import RAW_TRANSACTIONS, names
+from finmart.session import new_workspace
+from finmart.sources import csv_lines
+from finmart.sources import fx as fx_source
 from finmart.sources.prices import ohlcv_normalize as _ohlcv_normalize
+from finmart.storage import TableStore
+
+# Documented defaults of the parameterised jobs.
+HIGH_WATER_MARK = dt.datetime(2021, 1, 6, 6, 4, 26)
+RESUME_DEFAULT = dt.date(2019, 1, 1)
+FX_RUN_DATE = dt.date(2021, 1, 10)
+BACKFILL_END = dt.date(2023, 6, 30)
+
+
+def _store(spark: SparkSession, purpose: str) -> TableStore:
+    return TableStore(spark, new_workspace(spark, purpose))
 
 
 # staging --------------------------------------------------------------------
@@ -205,4 +224,129 @@ def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
     return checks.reconcile_counts(spark, counts)
 
 
+# ingest -----------------------------------------------------------------------
+def csv_format_scan(spark: SparkSession, root: str) -> DataFrame:
+    return csv_lines.csv_format_scan(Warehouse(spark, root).raw("card_txn_files"))
+
+
+def ingest_transaction_files(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, "ingest-transactions")
+    return ingest.reload_transactions(store, Warehouse(spark, root).raw("card_txn_files")).table
+
+
+def append_transaction_load(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    store = _store(spark, "append-transactions")
+    store.write(ingest.RAW_TRANSACTIONS_TABLE, w.raw("card_txns").select(*names(RAW_TRANSACTIONS)))
+    return ingest.append_transactions(store, w.raw("card_txn_files")).table
+
+
+def fx_json_flatten(spark: SparkSession, root: str) -> DataFrame:
+    return fx_source.fx_json_flatten(Warehouse(spark, root).raw("fx_payloads"))
+
+
+def ingest_prices_incremental(spark: SparkSession, root: str) -> DataFrame:
+    table, _ = ingest.ingest_prices(_store(spark, "ingest-prices"), Warehouse(spark, root).raw("price_bars"))
+    return table
+
+
+def ingest_rates_incremental(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    store = _store(spark, "ingest-rates")
+    store.write(ingest.RAW_RATES_TABLE, w.raw("fx_rates"))
+    table, _ = ingest.ingest_rates(store, w.raw("fx_payloads"))
+    return table
+
+
+def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return ingest.upsert_all_payload_rows(w.raw("fx_rates"), w.raw("fx_payloads"))
+
+
+def resume_date_per_ticker(spark: SparkSession, root: str) -> DataFrame:
+    bars = _ohlcv_normalize(Warehouse(spark, root).raw("price_bars"))
+    requested = bars.select("ticker").distinct()
+    return incremental.resume_date_per_key(bars, "ticker", "date", requested, RESUME_DEFAULT)
+
+
+def resume_date_global(spark: SparkSession, root: str) -> DataFrame:
+    rates = Warehouse(spark, root).raw("fx_rates")
+    return incremental.resume_date_global(rates, "date", RESUME_DEFAULT, FX_RUN_DATE)
+
+
+def backfill_windows(spark: SparkSession, root: str) -> DataFrame:
+    rates = Warehouse(spark, root).raw("fx_rates")
+    keys = ["base_currency", "target_currency"]
+    starts = rates.groupBy(*keys).agg(F.date_add(F.max("date"), 1).alias("start"))
+    return incremental.fetch_windows(starts, "start", BACKFILL_END, 366, keys)
+
+
+def high_water_filter(spark: SparkSession, root: str) -> DataFrame:
+    raw = Warehouse(spark, root).raw("card_txns")
+    return incremental.high_water_filter(raw, "_loaded_at", HIGH_WATER_MARK)
+
+
+# incremental facts and history ---------------------------------------------------
+def fact_transactions_incremental(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    store = _store(spark, "fact-transactions")
+    return incremental_facts.replay_transactions(spark, store, w.raw("card_txns"), w.currency_codes)
+
+
+def fact_daily_prices_incremental(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    store = _store(spark, "fact-prices")
+    return incremental_facts.replay_prices(spark, store, w.raw("price_bars"), w.currency_codes)
+
+
+def fact_exchange_rates_incremental(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    store = _store(spark, "fact-rates")
+    return incremental_facts.replay_rates(spark, store, w.raw("fx_rates"), w.currency_codes)
+
+
+def snap_customers(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, "snap-customers")
+    return history.replay_snapshots(store, Warehouse(spark, root).raw("card_txns"))
+
+
+def scd2_point_in_time(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    snaps = snap_customers(spark, root)
+    return history.attributes_at_load(w.fact_transactions, snaps)
+
+
 RAW_TRANSACTION_COLUMNS = names(RAW_TRANSACTIONS)
+
+
+# analytics ------------------------------------------------------------------------
+def card_velocity_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.card_velocity(Warehouse(spark, root).stg_transactions)
+
+
+def card_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.card_sessions(Warehouse(spark, root).stg_transactions)
+
+
+def distinct_cards_per_merchant_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.distinct_cards_per_merchant_month(Warehouse(spark, root).stg_transactions)
+
+
+def amount_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.amount_quantiles(Warehouse(spark, root).stg_transactions)
+
+
+def merchant_distance_fraud(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.merchant_distance_fraud(Warehouse(spark, root).stg_transactions)
+
+
+def card_amount_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.card_amount_outliers(Warehouse(spark, root).stg_transactions)
+
+
+def rolling_volatility_20d(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rolling_volatility(Warehouse(spark, root).fact_daily_prices)
+
+
+def raw_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.raw_duplicate_report(Warehouse(spark, root).raw("card_txns"))

@@ -25,8 +25,44 @@ from finmart.schemas import FACT_DAILY_PRICES, FACT_EXCHANGE_RATES, FACT_TRANSAC
 REPORTING_CURRENCY = "USD"
 
 
+# The currency seed is reference data (unique ISO codes). Up to this many rows
+# it is inlined into the plan as a literal map; beyond it the lookup is a
+# broadcast join.
+INLINE_SEED_MAX_ROWS = 5000
+
+
+_SEED_MAPS: dict[int, tuple[DataFrame, object]] = {}
+
+
+def currency_key_map(currency_codes: DataFrame):
+    """A literal ``code -> currency_key`` map for a bounded seed, or None when
+    the seed is larger than ``INLINE_SEED_MAX_ROWS``. Reads at most that many
+    rows plus one to decide, once per seed DataFrame."""
+    cached = _SEED_MAPS.get(id(currency_codes))
+    if cached is not None and cached[0] is currency_codes:
+        return cached[1]
+    result = _currency_key_map(currency_codes)
+    _SEED_MAPS[id(currency_codes)] = (currency_codes, result)
+    return result
+
+
+def _currency_key_map(currency_codes: DataFrame):
+    codes = [r[0] for r in currency_codes.select("currency_code").limit(INLINE_SEED_MAX_ROWS + 1).collect()]
+    if len(codes) > INLINE_SEED_MAX_ROWS:
+        return None
+    pairs = []
+    for code in codes:
+        if code is not None:
+            pairs += [F.lit(code), surrogate_key(F.lit(code))]
+    return F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
+
+
 def currency_key_of(spark: SparkSession, df: DataFrame, code_col: str, out_col: str, currency_codes: DataFrame) -> DataFrame:
     """Add ``out_col`` = the currency dimension's key of ``code_col``."""
+    lookup = currency_key_map(currency_codes)
+    if lookup is not None:
+        key = F.when(F.col(code_col).isNull(), F.lit(None)).otherwise(F.try_element_at(lookup, F.col(code_col)))
+        return df.withColumn(out_col, F.coalesce(key, F.lit(UNKNOWN_KEY)))
     dim = dim_currencies(spark, currency_codes)
     return dimension_lookup(df, dim, {code_col: "currency_code"}, "currency_key", out_col, broadcast=True)
 
@@ -38,16 +74,12 @@ def transactions_to_fact(
     spine: tuple[dt.date, dt.date] = (SPINE_START, SPINE_END),
 ) -> DataFrame:
     """Fact rows for staged transactions (full build or a delta)."""
-    dim = dim_currencies(spark, currency_codes)
-    usd = F.broadcast(
-        dim.where((F.col("currency_code") == REPORTING_CURRENCY) & (F.col("currency_key") != UNKNOWN_KEY)).select(
-            F.col("currency_key").alias("__usd_key")
-        )
-    )
-    keyed = stg_transactions.join(usd, F.lit(True), "left").select(
+    keyed = currency_key_of(
+        spark, stg_transactions.withColumn("__usd", F.lit(REPORTING_CURRENCY)), "__usd", "__usd_key", currency_codes
+    ).select(
         surrogate_key("trans_num").alias("transaction_key"),
         date_key_lookup("transaction_date", *spine).alias("date_key"),
-        F.coalesce(F.col("__usd_key"), F.lit(UNKNOWN_KEY)).alias("currency_key"),
+        F.col("__usd_key").alias("currency_key"),
         natural_key_lookup("card_number").alias("customer_key"),
         natural_key_lookup("merchant_name").alias("merchant_key"),
         "trans_num",

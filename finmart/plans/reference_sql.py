@@ -473,3 +473,84 @@ SELECT ticker, try_cast(substr(bar_time, 1, 10) AS DATE) AS date,
        CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close,
        volume
 FROM price_bars"""
+
+# --- analytics ------------------------------------------------------------------
+
+CARD_VELOCITY_ALERTS_SQL = _with("""
+SELECT trans_num, card_number, transaction_at, txn_count_1h, amount_1h FROM (
+  SELECT trans_num, card_number, transaction_at, count(*) OVER w AS txn_count_1h,
+         CAST(sum(transaction_amount) OVER w AS DECIMAL(20,2)) AS amount_1h
+  FROM stg_transactions WHERE card_number IS NOT NULL AND transaction_at IS NOT NULL
+  WINDOW w AS (PARTITION BY card_number ORDER BY transaction_at
+               RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW)) x
+WHERE txn_count_1h >= 5""")
+
+CARD_ACTIVITY_SESSIONS_SQL = _with("""
+SELECT card_number, min(transaction_at) AS session_start, max(transaction_at) AS session_end, count(*) AS txn_count,
+       CAST(sum(transaction_amount) AS DECIMAL(20,2)) AS total_amount, count(*) FILTER (WHERE is_fraud = 1) AS fraud_count
+FROM (SELECT *, sum(CASE WHEN prev IS NULL OR transaction_at - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY card_number ORDER BY transaction_at, trans_num ROWS UNBOUNDED PRECEDING) AS sid
+      FROM (SELECT *, lag(transaction_at) OVER (PARTITION BY card_number ORDER BY transaction_at, trans_num) AS prev
+            FROM stg_transactions WHERE card_number IS NOT NULL AND transaction_at IS NOT NULL) a) b
+GROUP BY card_number, sid""")
+
+MERCHANT_DISTANCE_FRAUD_SQL = _with("""
+SELECT band AS distance_band, count(*) AS transaction_count, count(*) FILTER (WHERE is_fraud = 1) AS fraud_count,
+       CAST(round(CAST(count(*) FILTER (WHERE is_fraud = 1) AS DECIMAL(20,0)) / count(*), 6) AS DOUBLE) AS fraud_rate
+FROM (SELECT is_fraud,
+             CASE WHEN km IS NULL THEN 'unknown' WHEN km < 50 THEN '0-50' WHEN km < 100 THEN '50-100'
+                  WHEN km < 200 THEN '100-200' WHEN km < 500 THEN '200-500' ELSE '500+' END AS band
+      FROM (SELECT is_fraud,
+                   2 * 6371 * asin(least(sqrt(pow(sin(radians(merchant_latitude - latitude) / 2), 2)
+                     + cos(radians(latitude)) * cos(radians(merchant_latitude))
+                       * pow(sin(radians(merchant_longitude - longitude) / 2), 2)), 1)) AS km
+            FROM stg_transactions) d) b
+GROUP BY 1""")
+
+CARD_AMOUNT_OUTLIERS_SQL = _with("""
+SELECT trans_num, card_number, transaction_amount, card_mean, card_stddev, z_score FROM (
+  SELECT s.trans_num, s.card_number, s.transaction_amount, c.m AS card_mean, c.sd AS card_stddev,
+         (CAST(s.transaction_amount AS DOUBLE) - c.m) / c.sd AS z_score
+  FROM stg_transactions s
+  JOIN (SELECT card_number, count(*) AS n, avg(CAST(transaction_amount AS DOUBLE)) AS m,
+               stddev_samp(CAST(transaction_amount AS DOUBLE)) AS sd
+        FROM stg_transactions WHERE card_number IS NOT NULL AND transaction_amount IS NOT NULL GROUP BY 1) c
+    ON s.card_number = c.card_number
+  WHERE s.transaction_amount IS NOT NULL AND c.n >= 10 AND c.sd > 0) x
+WHERE abs(z_score) >= 4""")
+
+ROLLING_VOLATILITY_20D_SQL = _with("""
+SELECT ticker_symbol, price_date,
+       CASE WHEN count(*) OVER w >= 20 AND count(daily_return) OVER w >= 2 THEN stddev_samp(daily_return) OVER w END
+         AS volatility_20d
+FROM fact_daily_prices
+WINDOW w AS (PARTITION BY ticker_symbol ORDER BY price_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)""")
+
+RAW_DUPLICATE_REPORT_SQL = """
+SELECT r.trans_num, r.row_count, r.load_count, v.version_count
+FROM (SELECT trans_num, count(*) AS row_count, count(DISTINCT _loaded_at) AS load_count
+      FROM card_txns WHERE trans_num IS NOT NULL GROUP BY 1 HAVING count(*) > 1) r
+JOIN (SELECT trans_num, count(*) AS version_count FROM (SELECT DISTINCT * FROM card_txns) d GROUP BY 1) v
+  USING (trans_num)"""
+
+# --- incremental loading --------------------------------------------------------
+
+HIGH_WATER_FILTER_SQL = """
+SELECT * FROM card_txns WHERE _loaded_at > TIMESTAMP '2021-01-06 06:04:26'"""
+
+RESUME_DATE_PER_TICKER_SQL = """
+SELECT t.ticker, coalesce(max(try_cast(substr(b.bar_time, 1, 10) AS DATE)) + 1, DATE '2019-01-01') AS resume_date
+FROM (SELECT DISTINCT ticker FROM price_bars) t LEFT JOIN price_bars b ON b.ticker = t.ticker
+GROUP BY 1"""
+
+RESUME_DATE_GLOBAL_SQL = """
+SELECT coalesce(max(date) + 1, DATE '2019-01-01') AS resume_date, DATE '2021-01-10' AS run_date,
+       coalesce(max(date) + 1, DATE '2019-01-01') < DATE '2021-01-10' AS has_work
+FROM fx_rates"""
+
+BACKFILL_WINDOWS_SQL = """
+SELECT base_currency, target_currency, CAST(ws AS DATE) AS window_start,
+       least(CAST(ws AS DATE) + 365, DATE '2023-06-30') AS window_end
+FROM (SELECT base_currency, target_currency, max(date) + 1 AS s FROM fx_rates GROUP BY 1, 2) x,
+     LATERAL (SELECT unnest(generate_series(CAST(x.s AS TIMESTAMP), TIMESTAMP '2023-06-30', INTERVAL 366 DAY)) AS ws) g
+WHERE x.s < DATE '2023-06-30' AND CAST(ws AS DATE) < DATE '2023-06-30'"""
