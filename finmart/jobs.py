@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from finmart.operators import incremental
 from finmart.plans import analytics, checks, cost, history, incremental_facts, ingest, reports
+from finmart.plans import pipeline
+from finmart.plans import quality_suite as quality_suite_plan
 from finmart.plans.warehouse import Warehouse
 from finmart.schemas import RAW_TRANSACTIONS, names
 from finmart.session import new_workspace
@@ -350,3 +352,49 @@ def rolling_volatility_20d(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     return analytics.raw_duplicate_report(Warehouse(spark, root).raw("card_txns"))
+
+
+def quality_suite(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    latest = w.raw("card_txns").agg(F.max("_loaded_at")).first()[0]
+    snaps = history.snapshot_run(_store(spark, "suite-snapshot"), w.stg_transactions, latest) if latest else None
+    return quality_suite_plan.run_suite(quality_suite_plan.warehouse_suite_tables(spark, w, snaps))
+
+
+def daily_full_run(spark: SparkSession, root: str) -> DataFrame:
+    """The daily job over the landed inputs. Test failures are kept in the
+    run's test-results table rather than raised, so the summary is returned."""
+    w = Warehouse(spark, root)
+    store = _store(spark, "daily-run")
+    result = pipeline.daily_full_run(
+        spark,
+        store,
+        w.raw("card_txn_files"),
+        w.raw("price_bars"),
+        w.raw("fx_payloads"),
+        w.currency_codes,
+        initial_rates=w.raw("fx_rates"),
+        fail_on_test_failure=False,
+    )
+    return result.summary
+
+
+def materialize_layers(spark: SparkSession, root: str) -> DataFrame:
+    from finmart.plans import publish
+
+    w = Warehouse(spark, root)
+    views = {n: w.model(n) for n in ("stg_transactions", "stg_market_prices", "stg_exchange_rates")}
+    tables = {
+        n: w.model(n)
+        for n in (
+            "dim_dates", "dim_currencies", "dim_customers", "dim_merchants", "dim_securities",
+            "fact_transactions", "fact_daily_prices", "fact_exchange_rates",
+        )
+    }
+    return publish.publish(spark, views, tables, new_workspace(spark, "published"))
+
+
+def fraud_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from finmart.plans import classifier
+
+    return classifier.train_and_score(Warehouse(spark, root).stg_transactions).scored
