@@ -318,8 +318,6 @@ def scd2_point_in_time(spark: SparkSession, root: str) -> DataFrame:
     return history.attributes_at_load(w.fact_transactions, snaps)
 
 
-RAW_TRANSACTION_COLUMNS = names(RAW_TRANSACTIONS)
-
 
 # analytics ------------------------------------------------------------------------
 def card_velocity_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from finmart import jobs
-from finmart.plans import reference_sql as sql
+from finmart.plans import duckdb_sql as sql
 from tests.conftest import assert_same_rows, data_root, duckdb_over
 
 CASES = [
