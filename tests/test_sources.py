@@ -138,3 +138,29 @@ def test_bar_dates_and_nan(spark):
     ).select("ticker", "bar_time", *[F.col("close").alias(c) for c in ("open", "high", "low", "close", "adj_close")], "volume")
     got = [(r.date, r.close, r.volume) for r in ohlcv_normalize(bars).collect()]
     assert got == [(dt.date(2020, 1, 2), None, 5), (dt.date(2020, 1, 3), 1.5, None)]
+
+
+def test_landed_files_round_trip(spark):
+    """Lines written as files read back with exact line numbers, even when
+    files are split into many small read splits."""
+    from finmart.sources.csv_files import landed_lines
+
+    root = data_root("odd")
+    lines = spark.read.parquet(os.path.join(root, "card_txn_files.parquet"))
+    folder = tempfile.mkdtemp(prefix="landed-")
+    by_file: dict[str, list] = {}
+    for r in lines.collect():
+        by_file.setdefault(r.file_name, []).append((r.line_number, r.line))
+    for name, rows in by_file.items():
+        rows.sort()
+        assert [n for n, _ in rows] == list(range(1, len(rows) + 1))
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="\n") as fh:
+            fh.write("\n".join(text for _, text in rows) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = sorted(tuple(r) for r in landed_lines(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = sorted((name, n, text) for name, rows in by_file.items() for n, text in rows)
+    assert got == want
