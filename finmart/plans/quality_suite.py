@@ -99,18 +99,68 @@ def _column_tests(name: str, df: DataFrame, spec: dict) -> DataFrame | None:
     return row.select(stacked.alias("r")).select("r.test_name", "r.failing_rows")
 
 
-def _unique_test(name: str, df: DataFrame, column: str) -> DataFrame:
-    dup = df.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 1)
-    return dup.agg(F.count(F.lit(1)).cast("bigint").alias("failing_rows")).select(
-        F.lit(f"unique__{name}__{column}").alias("test_name"), "failing_rows"
-    )
+def _unique_tests(frames: Mapping[str, DataFrame]) -> DataFrame | None:
+    """All uniqueness tests in one aggregation: every tested value becomes a
+    (test, value) row, duplicates are counted per test with one shuffle."""
+    parts = []
+    for name, spec in DECLARED_TESTS.items():
+        cols = spec.get("unique", [])
+        if not cols:
+            continue
+        pairs = F.array(
+            *[F.struct(F.lit(f"unique__{name}__{c}").alias("test_name"), F.col(c).cast("string").alias("v")) for c in cols]
+        )
+        parts.append(frames[name].select(F.explode(pairs).alias("p")).select("p.test_name", "p.v"))
+    if not parts:
+        return None
+    values = _union_all(parts).where(F.col("v").isNotNull())
+    dups = values.groupBy("test_name", "v").count().where(F.col("count") > 1)
+    return dups.groupBy("test_name").agg(F.count(F.lit(1)).cast("bigint").alias("failing_rows"))
 
 
-def _relationship_test(name: str, df: DataFrame, column: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    orphans = checks.quality.check_relationships(df.select(column), column, parent, parent_col)
-    return orphans.agg(F.coalesce(F.sum("row_count"), F.lit(0)).cast("bigint").alias("failing_rows")).select(
-        F.lit(f"relationships__{name}__{column}").alias("test_name"), "failing_rows"
+def _relationship_tests(frames: Mapping[str, DataFrame]) -> DataFrame | None:
+    """All foreign-key tests at once: each fact is scanned once for all of its
+    keys; keys are reduced to distinct values with counts before a single
+    anti join against the union of the parent keys."""
+    children, parents, seen = [], [], set()
+    for name, spec in DECLARED_TESTS.items():
+        rel = spec.get("relationships", {})
+        if not rel:
+            continue
+        pairs = F.array(
+            *[
+                F.struct(
+                    F.lit(f"relationships__{name}__{c}").alias("test_name"),
+                    F.lit(parent).alias("parent"),
+                    F.col(c).cast("string").alias("key_value"),
+                )
+                for c, (parent, _) in rel.items()
+            ]
+        )
+        children.append(frames[name].select(F.explode(pairs).alias("p")).select("p.*"))
+        for parent, parent_col in rel.values():
+            if (parent, parent_col) not in seen:
+                seen.add((parent, parent_col))
+                parents.append(
+                    frames[parent].select(F.lit(parent).alias("parent"), F.col(parent_col).cast("string").alias("key_value"))
+                )
+    if not children:
+        return None
+    keys = (
+        _union_all(children)
+        .where(F.col("key_value").isNotNull())
+        .groupBy("test_name", "parent", "key_value")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    orphans = keys.join(_union_all(parents).distinct(), ["parent", "key_value"], "left_anti")
+    return orphans.groupBy("test_name").agg(F.sum("n").cast("bigint").alias("failing_rows"))
+
+
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def _check_rows(test: str, df: DataFrame) -> DataFrame:
@@ -142,16 +192,29 @@ def run_suite(tables: Mapping[str, Callable[[], DataFrame]], as_of=checks.DEFAUL
 
 def suite_plan(frames: Mapping[str, DataFrame], as_of=checks.DEFAULT_CHECK_AS_OF) -> DataFrame:
     """The lazy union of every test's failure count."""
+    spark = next(iter(frames.values())).sparkSession
     parts: list[DataFrame] = []
     for name, spec in DECLARED_TESTS.items():
-        df = frames[name]
-        col_part = _column_tests(name, df, spec)
+        col_part = _column_tests(name, frames[name], spec)
         if col_part is not None:
             parts.append(col_part)
-        for c in spec.get("unique", []):
-            parts.append(_unique_test(name, df, c))
-        for c, (parent, parent_col) in spec.get("relationships", {}).items():
-            parts.append(_relationship_test(name, df, c, frames[parent], parent_col))
+    # Grouped tests report only failing tests; join them to the full list of
+    # test names so passing tests show 0.
+    grouped_names = [
+        f"{kind}__{name}__{c}"
+        for name, spec in DECLARED_TESTS.items()
+        for kind, cols in (("unique", spec.get("unique", [])), ("relationships", list(spec.get("relationships", {}))))
+        for c in cols
+    ]
+    listing = spark.createDataFrame([(n,) for n in grouped_names], "test_name string")
+    found = [d for d in (_unique_tests(frames), _relationship_tests(frames)) if d is not None]
+    if found:
+        failing = _union_all(found)
+        parts.append(
+            listing.join(F.broadcast(failing), "test_name", "left").select(
+                "test_name", F.coalesce("failing_rows", F.lit(0)).cast("bigint").alias("failing_rows")
+            )
+        )
     parts += [
         _check_rows("check_no_future_transactions", checks.check_no_future_transactions(frames["fact_transactions"], as_of)),
         _check_rows("check_positive_prices", checks.check_positive_prices(frames["fact_daily_prices"])),
@@ -161,10 +224,7 @@ def suite_plan(frames: Mapping[str, DataFrame], as_of=checks.DEFAULT_CHECK_AS_OF
             checks.check_row_count_match(frames["fact_transactions"], frames["stg_transactions"]),
         ),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failing_rows") == 0)
+    return _union_all(parts).withColumn("passed", F.col("failing_rows") == 0)
 
 
 def raise_for_failures(results: DataFrame) -> None:
