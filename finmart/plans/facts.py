@@ -113,6 +113,7 @@ def price_rows_to_fact(
     price_rows: DataFrame,
     currency_codes: DataFrame,
     spine: tuple[dt.date, dt.date] = (SPINE_START, SPINE_END),
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Keys and lookups for one-row-per-(ticker, date) price rows; daily_return
     is left NULL for the caller to fill."""
@@ -134,6 +135,7 @@ def price_rows_to_fact(
         F.lit(None).cast("double").alias("daily_return"),
         "price_date",
         "_source_loaded_at",
+        *keep,
     )
 
 

@@ -27,35 +27,38 @@ class TableStore:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs, hpath, jvm
 
-    def _versions(self, name: str) -> list[int]:
-        fs, hpath, jvm = self._fs_and_path(f"{self.root}/{name}")
+    def _all_versions(self, name: str) -> list[int]:
+        """Version numbers present for ``name`` (complete or not), ascending."""
+        fs, hpath, _ = self._fs_and_path(f"{self.root}/{name}")
         if not fs.exists(hpath):
             return []
         out = []
         for status in fs.listStatus(hpath):
             base = status.getPath().getName()
             if base.startswith("v") and base[1:].isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    out.append(int(base[1:]))
+                out.append(int(base[1:]))
         return sorted(out)
 
+    def _latest_complete(self, name: str) -> int | None:
+        """The newest version with a success marker; older ones are not probed."""
+        fs, _, jvm = self._fs_and_path(self.root)
+        for v in reversed(self._all_versions(name)):
+            marker = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/v{v:06d}/_SUCCESS")
+            if fs.exists(marker):
+                return v
+        return None
+
     def _next_version(self, name: str) -> int:
-        fs, hpath, _ = self._fs_and_path(f"{self.root}/{name}")
-        highest = 0
-        if fs.exists(hpath):
-            for status in fs.listStatus(hpath):
-                base = status.getPath().getName()
-                if base.startswith("v") and base[1:].isdigit():
-                    highest = max(highest, int(base[1:]))
-        return highest + 1
+        versions = self._all_versions(name)
+        return (versions[-1] if versions else 0) + 1
 
     # public API ----------------------------------------------------------------
     def exists(self, name: str) -> bool:
-        return bool(self._versions(name))
+        return self._latest_complete(name) is not None
 
     def path(self, name: str) -> str | None:
-        versions = self._versions(name)
-        return f"{self.root}/{name}/v{versions[-1]:06d}" if versions else None
+        v = self._latest_complete(name)
+        return None if v is None else f"{self.root}/{name}/v{v:06d}"
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         path = self.path(name)
@@ -66,7 +69,12 @@ class TableStore:
         return reader.parquet(path)
 
     def read_or_none(self, name: str, schema: StructType | None = None) -> DataFrame | None:
-        return self.read(name, schema) if self.exists(name) else None
+        path = self.path(name)
+        if path is None:
+            return None
+        schema = schema or self._schemas.get(name)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(path)
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the table's next version and return it read back."""
