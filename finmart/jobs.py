@@ -381,7 +381,6 @@ def materialize_layers(spark: SparkSession, root: str) -> DataFrame:
     from finmart.plans import publish
 
     w = Warehouse(spark, root)
-    views = {n: w.model(n) for n in ("stg_transactions", "stg_market_prices", "stg_exchange_rates")}
     tables = {
         n: w.model(n)
         for n in (
@@ -389,7 +388,7 @@ def materialize_layers(spark: SparkSession, root: str) -> DataFrame:
             "fact_transactions", "fact_daily_prices", "fact_exchange_rates",
         )
     }
-    return publish.publish(spark, views, tables, new_workspace(spark, "published"))
+    return publish.publish(spark, root, tables, new_workspace(spark, "published"))
 
 
 def fraud_classifier(spark: SparkSession, root: str) -> DataFrame:

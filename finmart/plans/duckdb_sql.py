@@ -554,3 +554,14 @@ SELECT base_currency, target_currency, CAST(ws AS DATE) AS window_start,
 FROM (SELECT base_currency, target_currency, max(date) + 1 AS s FROM fx_rates GROUP BY 1, 2) x,
      LATERAL (SELECT unnest(generate_series(CAST(x.s AS TIMESTAMP), TIMESTAMP '2023-06-30', INTERVAL 366 DAY)) AS ws) g
 WHERE x.s < DATE '2023-06-30' AND CAST(ws AS DATE) < DATE '2023-06-30'"""
+
+DIM_DATES_SQL = """
+SELECT md5(CAST(d AS VARCHAR)) AS date_key, d AS date_day, CAST(isodow(d) - 1 AS INTEGER) AS day_of_week,
+       strftime(d, '%a') AS day_of_week_name, CAST(day(d) AS INTEGER) AS day_of_month,
+       CAST(dayofyear(d) AS INTEGER) AS day_of_year, CAST(weekofyear(d) AS INTEGER) AS week_of_year,
+       CAST(month(d) AS INTEGER) AS month_number, strftime(d, '%b') AS month_name,
+       CAST(quarter(d) AS INTEGER) AS quarter_number, CAST(year(d) AS INTEGER) AS year_number,
+       isodow(d) IN (6, 7) AS is_weekend, day(d) = 1 AS is_month_start, d = last_day(d) AS is_month_end,
+       month(d) = 1 AND day(d) = 1 AS is_year_start, month(d) = 12 AND day(d) = 31 AS is_year_end,
+       isodow(d) NOT IN (6, 7) AS is_trading_day
+FROM (SELECT CAST(t.d AS DATE) AS d FROM range(DATE '2019-01-01', DATE '2027-01-01', INTERVAL 1 DAY) t(d)) s"""

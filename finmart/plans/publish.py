@@ -1,9 +1,11 @@
-"""Publishing a build to the session catalog, one namespace per layer.
+"""Publishing a build to the catalog, one namespace per layer.
 
-Staging models are published as views (re-evaluated on read, nothing
-stored); dimensions and facts as tables stored under a given location. Every
-object carries a table description and every column a description, kept in
-the catalog so readers can discover what each column means.
+Raw tables are registered in place (external tables over their Parquet
+folders); staging models are published as views over them (re-evaluated on
+read, nothing stored); dimensions and facts as tables stored under a given
+location. Every object carries a table description and every column a
+description, kept in the catalog so readers can discover what each column
+means.
 """
 
 from __future__ import annotations
@@ -70,20 +72,30 @@ def _q(name: str) -> str:
 
 def publish(
     spark: SparkSession,
-    staging_views: Mapping[str, DataFrame],
+    raw_root: str,
     tables: Mapping[str, DataFrame],
     location: str,
     prefix: str = "finmart",
 ) -> DataFrame:
-    """Create ``<prefix>_staging`` (views) and ``<prefix>_marts`` (tables under
+    """Create ``<prefix>_raw`` (external tables over ``raw_root``),
+    ``<prefix>_staging`` (views) and ``<prefix>_marts`` (tables under
     ``location``), attach descriptions, and return the published catalog."""
-    staging_ns, marts_ns = f"{prefix}_staging", f"{prefix}_marts"
-    for ns in (staging_ns, marts_ns):
+    from finmart.plans.staging_views import STAGING_VIEWS
+
+    raw_ns, staging_ns, marts_ns = f"{prefix}_raw", f"{prefix}_staging", f"{prefix}_marts"
+    for ns in (raw_ns, staging_ns, marts_ns):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(ns)}")
-    for name, df in staging_views.items():
-        # Session views: the catalog keeps the plan, not data.
-        _described(df).createOrReplaceTempView(f"{staging_ns}__{name}")
+    for raw in ("card_txns", "price_bars", "fx_rates"):
+        path = f"{raw_root.rstrip('/')}/{raw}.parquet".replace("'", "''")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {_q(raw_ns)}.{_q(raw)} USING parquet LOCATION '{path}'")
     published = []
+    for name, text in STAGING_VIEWS.items():
+        comment = TABLE_DESCRIPTIONS.get(name, name).replace("'", "''")
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {_q(staging_ns)}.{_q(name)} COMMENT '{comment}' AS "
+            + text.format(raw=_q(raw_ns))
+        )
+        published.append((staging_ns, name, "VIEW", TABLE_DESCRIPTIONS.get(name)))
     for name, df in tables.items():
         full = f"{_q(marts_ns)}.{_q(name)}"
         _described(df).write.mode("overwrite").option("path", f"{location}/{marts_ns}/{name}").saveAsTable(
@@ -92,6 +104,4 @@ def publish(
         comment = TABLE_DESCRIPTIONS.get(name, name).replace("'", "''")
         spark.sql(f"COMMENT ON TABLE {full} IS '{comment}'")
         published.append((marts_ns, name, "TABLE", TABLE_DESCRIPTIONS.get(name)))
-    for name in staging_views:
-        published.append((staging_ns, name, "VIEW", TABLE_DESCRIPTIONS.get(name)))
     return spark.createDataFrame(published, "namespace string, table_name string, table_type string, description string")

@@ -51,6 +51,7 @@ CASES = [
     ("layer_row_counts", sql.LAYER_ROW_COUNTS_SQL),
     ("reconcile_counts", sql.RECONCILE_COUNTS_SQL),
     ("ohlcv_normalize", sql.OHLCV_NORMALIZE_SQL),
+    ("dim_dates", sql.DIM_DATES_SQL),
 ]
 
 
