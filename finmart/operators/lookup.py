@@ -54,3 +54,12 @@ def append_default_member(spark: SparkSession, dim: DataFrame, values: Mapping[s
 def select_as(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     """Select ``(name, type)`` pairs, casting each column to its declared type."""
     return df.select(*[F.col(n).cast(t).alias(n) for n, t in columns])
+
+
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of ``one_row`` -- a global aggregate, exactly one row by
+    construction -- to every row of ``df``. Planned as a broadcast hash join
+    on a constant key, so ``df`` is streamed once and never shuffled."""
+    left = df.withColumn("__one", F.lit(1))
+    right = F.broadcast(one_row.withColumn("__one", F.lit(1)))
+    return left.join(right, "__one").drop("__one")

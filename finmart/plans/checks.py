@@ -11,6 +11,7 @@ from pyspark.sql.utils import AnalysisException
 
 from finmart.functions.calendar import date_literal, timestamp_literal
 from finmart.operators import quality
+from finmart.operators.lookup import attach_one_row
 from finmart.plans.warehouse import Warehouse
 
 # FX targets the warehouse loads, and the accepted codes of staged values.
@@ -97,7 +98,7 @@ def check_row_count_match(fact_txn: DataFrame, stg_transactions: DataFrame) -> D
     f = fact_txn.agg(F.count(F.lit(1)).alias("fact_row_count"))
     s = stg_transactions.agg(F.count(F.lit(1)).alias("staging_row_count"))
     return (
-        f.crossJoin(s)
+        attach_one_row(f, s)
         .where(F.col("fact_row_count") != F.col("staging_row_count"))
         .select(
             "fact_row_count",

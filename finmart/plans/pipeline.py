@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finmart.operators.lookup import attach_one_row
 from finmart.plans import checks, dimensions, history, incremental_facts, ingest, quality_suite, staging
 from finmart.storage import TableStore
 
@@ -98,7 +99,7 @@ def daily_full_run(
     counts = checks.layer_row_counts(spark, tables)
     recon = store.write(RECONCILE_TABLE, checks.reconcile_counts(spark, counts))
     warned = recon.agg(F.max(F.when(~F.col("passed"), 1).otherwise(0)).alias("w"))
-    summary = counts.crossJoin(F.broadcast(warned)).select(
+    summary = attach_one_row(counts, warned).select(
         "table_name",
         "row_count",
         F.when(F.col("w") == 1, F.lit(COMPLETED_WITH_WARNINGS)).otherwise(F.lit(COMPLETED)).alias("run_status"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.functions.numeric import rate_or_null
+from finmart.operators.lookup import attach_one_row
 
 
 def _fraud_measures(group_cols: list) -> list:
@@ -242,8 +243,7 @@ def market_activity_overlay(fact_txn: DataFrame, fact_prices: DataFrame) -> Data
     daily = activity.join(market, "activity_date", "inner").withColumn(
         "fraud_rate", rate_or_null("fraud_count", "transaction_count")
     )
-    # One global correlation over the (per-day, hence small) joined rows,
-    # attached to every row with a one-row cross join.
+    # One global correlation over the per-day rows, attached to every row.
     stats = daily.agg(
         F.count(F.lit(1)).alias("__n"),
         F.covar_samp(F.col("transaction_count").cast("double"), "mean_abs_return").alias("__cov"),
@@ -255,7 +255,7 @@ def market_activity_overlay(fact_txn: DataFrame, fact_prices: DataFrame) -> Data
             F.col("__cov") / (F.col("__sx") * F.col("__sy")),
         ).alias("corr_count_abs_return")
     )
-    return daily.crossJoin(F.broadcast(stats)).select(
+    return attach_one_row(daily, stats).select(
         "activity_date",
         "transaction_count",
         "fraud_count",
