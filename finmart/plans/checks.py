@@ -67,13 +67,40 @@ def relationship_tests(w: Warehouse) -> list[tuple[str, str, DataFrame, DataFram
 
 
 def check_relationships(w: Warehouse) -> DataFrame:
-    parts = [
-        quality.check_relationships(fact.select(col), col, parent, pcol).select(
-            F.lit(fact_name).alias("fact_name"), F.lit(col).alias("column_name"), "key_value", "row_count"
+    """All ten key tests in one pass: each fact is scanned once for all of its
+    foreign keys (exploded to (column, key) rows), keys are reduced to distinct
+    values with counts, and one anti join against the union of the parent keys
+    leaves the orphans."""
+    tests = relationship_tests(w)
+    facts_seen: dict[str, tuple[DataFrame, list]] = {}
+    parents: dict[tuple[int, str], tuple[str, DataFrame, str]] = {}
+    for fact_name, col, fact, parent, pcol in tests:
+        pid = f"{id(parent)}:{pcol}"
+        parents[(id(parent), pcol)] = (pid, parent, pcol)
+        facts_seen.setdefault(fact_name, (fact, []))[1].append((col, pid))
+    children = []
+    for fact_name, (fact, cols) in facts_seen.items():
+        pairs = F.array(
+            *[
+                F.struct(F.lit(col).alias("column_name"), F.lit(pid).alias("parent"), F.col(col).alias("key_value"))
+                for col, pid in cols
+            ]
         )
-        for fact_name, col, fact, parent, pcol in relationship_tests(w)
-    ]
-    return _union(parts)
+        children.append(
+            fact.select(F.explode(pairs).alias("p")).select(F.lit(fact_name).alias("fact_name"), "p.*")
+        )
+    keys = (
+        _union(children)
+        .where(F.col("key_value").isNotNull())
+        .groupBy("fact_name", "column_name", "parent", "key_value")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+    parent_keys = _union(
+        [df.select(F.lit(pid).alias("parent"), F.col(pcol).alias("key_value")) for pid, df, pcol in parents.values()]
+    ).distinct()
+    return keys.join(parent_keys, ["parent", "key_value"], "left_anti").select(
+        "fact_name", "column_name", "key_value", "row_count"
+    )
 
 
 def check_no_future_transactions(fact_txn: DataFrame, as_of: dt.date = DEFAULT_CHECK_AS_OF) -> DataFrame:

@@ -87,7 +87,10 @@ def publish(
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(ns)}")
     for raw in ("card_txns", "price_bars", "fx_rates"):
         path = f"{raw_root.rstrip('/')}/{raw}.parquet".replace("'", "''")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {_q(raw_ns)}.{_q(raw)} USING parquet LOCATION '{path}'")
+        # Re-point the catalog entry at this folder; dropping an external
+        # table removes only the entry, never its files.
+        spark.sql(f"DROP TABLE IF EXISTS {_q(raw_ns)}.{_q(raw)}")
+        spark.sql(f"CREATE TABLE {_q(raw_ns)}.{_q(raw)} USING parquet LOCATION '{path}'")
     published = []
     for name, text in STAGING_VIEWS.items():
         comment = TABLE_DESCRIPTIONS.get(name, name).replace("'", "''")

@@ -25,3 +25,10 @@ def test_published_layers(spark, scale):
     detail = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED finmart_marts.fact_transactions").collect()}
     assert detail["Comment"].startswith("One row per transaction")
     assert spark.table("finmart_marts.dim_dates").count() == 2922
+
+
+def test_publishing_again_follows_the_new_folder(spark):
+    jobs.materialize_layers(spark, data_root("sf0.001"))
+    jobs.materialize_layers(spark, data_root("odd"))
+    w = Warehouse(spark, data_root("odd"))
+    assert spark.table("finmart_staging.stg_exchange_rates").count() == w.stg_exchange_rates.count()
