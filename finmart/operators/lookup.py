@@ -57,9 +57,11 @@ def select_as(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
 
 
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of ``one_row`` -- a global aggregate, exactly one row by
-    construction -- to every row of ``df``. Planned as a broadcast hash join
-    on a constant key, so ``df`` is streamed once and never shuffled."""
-    left = df.withColumn("__one", F.lit(1))
-    right = F.broadcast(one_row.withColumn("__one", F.lit(1)))
-    return left.join(right, "__one").drop("__one")
+    """Add the columns of ``one_row`` -- a global aggregate, one row by
+    construction -- to every row of ``df`` as scalar subqueries: each value
+    is computed once and read as a constant, with no join and no pairing of
+    rows."""
+    out = df
+    for c in one_row.columns:
+        out = out.withColumn(c, one_row.select(c).scalar())
+    return out

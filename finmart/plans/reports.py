@@ -179,13 +179,13 @@ def base_currency_revenue(
     w = Window.partitionBy("y").orderBy("d", "is_txn").rowsBetween(Window.unboundedPreceding, 0)
     in_year = events.withColumn("in_year_rate", F.last("rate", ignorenulls=True).over(w)).where(F.col("is_txn") == 1)
     # ... and carry the last rate of the latest earlier year into dates before
-    # a year's first rate. Both sides have one row per calendar year.
+    # a year's first rate. The per-year last rates (one element per calendar
+    # year with rates) travel as one array attached to each transaction year.
     year_last = rates.groupBy(F.year("d").alias("ry")).agg(F.max_by("rate", "d").alias("year_rate"))
-    carry = (
-        in_year.select("y").distinct()
-        .join(F.broadcast(year_last), F.col("ry") < F.col("y"))
-        .groupBy("y")
-        .agg(F.max_by("year_rate", "ry").alias("carry_rate"))
+    years = year_last.agg(F.collect_list(F.struct("ry", "year_rate")).alias("__years"))
+    earlier = F.filter("__years", lambda e: e["ry"] < F.col("y"))
+    carry = attach_one_row(in_year.select("y").distinct(), years).select(
+        "y", F.array_max(earlier)["year_rate"].alias("carry_rate")
     )
     asof = in_year.join(carry, "y", "left").select(
         F.col("d").alias("transaction_date"), F.coalesce("in_year_rate", "carry_rate").alias("asof_rate")

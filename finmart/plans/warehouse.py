@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from finmart.plans import dimensions, facts, staging
 from finmart.schemas import STG_MARKET_PRICES, names
 from finmart.sources.tables import read_table
+from finmart.storage import TableStore
 
 
 class Warehouse:
@@ -109,3 +110,20 @@ MODEL_NAMES = (
     "fact_daily_prices",
     "fact_exchange_rates",
 )
+
+
+def full_build(spark: SparkSession, root: str, store: TableStore, **kwargs) -> Warehouse:
+    """Full refresh: write staging once, build every dimension and fact from
+    the written staging, write them, and return a ``Warehouse`` whose models
+    read the written tables (so later reports never recompute staging)."""
+    w = Warehouse(spark, root, **kwargs)
+    built = Warehouse(spark, root, **kwargs)
+    stored = built.__dict__
+    stored["stg_transactions"] = store.write("stg_transactions", w.stg_transactions)
+    stored["stg_market_prices_with_fetch"] = store.write("stg_market_prices_with_fetch", w.stg_market_prices_with_fetch)
+    stored["stg_exchange_rates"] = store.write("stg_exchange_rates", w.stg_exchange_rates)
+    for name in ("dim_dates", "dim_currencies", "dim_customers", "dim_merchants", "dim_securities"):
+        stored[name] = store.write(name, getattr(built, name))
+    for name in ("fact_transactions", "fact_daily_prices", "fact_exchange_rates"):
+        stored[name] = store.write(name, getattr(built, name))
+    return built

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from finmart import jobs
@@ -22,10 +24,12 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_no_python_or_cartesian(spark, name):
+def test_no_python_cartesian_or_global_window(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_root("sf0.001")))
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, f"{name}: {bad}"
+    # A window without a partition key would run in a single task.
+    assert not re.search(r"Window \[.*?\], \[\], \[", plan), f"{name}: unpartitioned window"
 
 
 def test_dedup_limits_before_the_shuffle(spark):

@@ -75,3 +75,14 @@ def test_daily_run_twice_changes_nothing(spark):
     statuses = {r.run_status for r in second.summary.collect()}
     assert len(statuses) == 1
     assert os.path.isdir(store.root)
+
+
+def test_full_build_writes_every_model_once(spark):
+    from finmart.plans.warehouse import MODEL_NAMES, full_build
+
+    root = data_root("sf0.001")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="build-"))
+    built = full_build(spark, root, store)
+    fresh = Warehouse(spark, root)
+    for name in MODEL_NAMES:
+        assert_same_rows(built.model(name).collect(), fresh.model(name).collect(), name)
