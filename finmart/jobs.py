@@ -420,11 +420,18 @@ def raw_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_suite(spark: SparkSession, root: str) -> DataFrame:
-    """Every declared data test plus the custom checks on a full build, one row per test."""
-    w = Warehouse(spark, root)
+    """Every declared data test plus the custom checks on a full build, one row per test.
+
+    The build is written first (staging once, models from the written
+    staging, one snapshot run) and the tests read the written tables."""
+    from finmart.plans.warehouse import full_build
+
+    store = _store(spark, "suite-build")
+    w = full_build(spark, root, store)
     latest = w.raw("card_txns").agg(F.max("_loaded_at")).first()[0]
-    snaps = history.snapshot_run(_store(spark, "suite-snapshot"), w.stg_transactions, latest) if latest else None
-    return quality_suite_plan.run_suite(quality_suite_plan.warehouse_suite_tables(spark, w, snaps))
+    snaps = history.snapshot_run(store, w.stg_transactions, latest)
+    tables = quality_suite_plan.warehouse_suite_tables(spark, w, snaps)
+    return quality_suite_plan.run_suite(tables, persist=False)
 
 
 def daily_full_run(spark: SparkSession, root: str) -> DataFrame:

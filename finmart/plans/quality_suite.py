@@ -169,21 +169,24 @@ def _check_rows(test: str, df: DataFrame) -> DataFrame:
     )
 
 
-def run_suite(tables: Mapping[str, Callable[[], DataFrame]], as_of=checks.DEFAULT_CHECK_AS_OF) -> DataFrame:
+def run_suite(
+    tables: Mapping[str, Callable[[], DataFrame]], as_of=checks.DEFAULT_CHECK_AS_OF, persist: bool = True
+) -> DataFrame:
     """Run every declared test plus the custom checks over ``tables`` (name ->
     DataFrame factory; the names of ``DECLARED_TESTS``) and return one row
     per test.
 
-    The suite is executed here: each table is persisted while its tests run
-    (computed once, recomputed from lineage if a cached block is lost), the
-    results -- one small row per test -- are collected, and the caches are
-    released."""
-    frames = {name: build().persist() for name, build in tables.items()}
+    The suite is executed here: unless the tables are already stored
+    (``persist=False``), each is persisted while its tests run (computed
+    once, recomputed from lineage if a cached block is lost); the results --
+    one small row per test -- are collected and the caches released."""
+    frames = {name: (build().persist() if persist else build()) for name, build in tables.items()}
     try:
         results = suite_plan(frames, as_of).collect()
     finally:
-        for df in frames.values():
-            df.unpersist()
+        if persist:
+            for df in frames.values():
+                df.unpersist()
     spark = next(iter(frames.values())).sparkSession
     return spark.createDataFrame(
         [tuple(r) for r in results], "test_name string, failing_rows bigint, passed boolean"
