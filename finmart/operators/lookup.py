@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,3 +66,24 @@ def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     for c in one_row.columns:
         out = out.withColumn(c, one_row.select(c).scalar())
     return out
+
+
+def conform(df: DataFrame, layout: Sequence[tuple[str, str]], stamp: Mapping[str, object] | None = None) -> DataFrame:
+    """Fit ``df`` to a fixed ``(column, type)`` layout: columns in layout
+    order, cast to their types (a value that does not fit becomes NULL),
+    missing columns as typed NULLs, extra columns dropped; ``stamp`` sets
+    columns to constants (e.g. the load time)."""
+    stamp = stamp or {}
+    cols = []
+    for name, spark_type in layout:
+        if name in stamp:
+            value = stamp[name]
+            if isinstance(value, (dt.date, dt.datetime)):
+                # ISO text avoids any session or machine time-zone shift.
+                value = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value.isoformat()
+            cols.append(F.lit(value).cast(spark_type).alias(name))
+        elif name in df.columns:
+            cols.append(F.col(name).try_cast(spark_type).alias(name))
+        else:
+            cols.append(F.lit(None).cast(spark_type).alias(name))
+    return df.select(*cols)

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finmart.functions.calendar import age_group, day_of_week, is_weekend
+from finmart.functions.calendar import age_group, date_literal, day_of_week, is_weekend
 from finmart.functions.keys import UNKNOWN_KEY, surrogate_key
 from finmart.functions.securities import security_exchange, security_name, security_sector, trading_currency
 from finmart.functions.text import concat_name
@@ -29,7 +29,7 @@ DEFAULT_AS_OF = dt.date(2021, 1, 10)
 def date_spine(spark: SparkSession, start: dt.date = SPINE_START, end: dt.date = SPINE_END) -> DataFrame:
     """One row per day from ``start`` to ``end`` inclusive, generated in parallel."""
     days = (end - start).days + 1
-    return spark.range(days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_day"))
+    return spark.range(days).select(F.date_add(date_literal(start), F.col("id").cast("int")).alias("date_day"))
 
 
 def dim_dates(spark: SparkSession, start: dt.date = SPINE_START, end: dt.date = SPINE_END) -> DataFrame:
@@ -60,7 +60,7 @@ def date_key_lookup(date_col: str, start: dt.date = SPINE_START, end: dt.date =
     its range, so the key is the hash of the date inside the range and the
     unknown key outside it -- no join against the calendar is needed."""
     d = F.col(date_col)
-    inside = d.isNotNull() & (d >= F.lit(start)) & (d <= F.lit(end))
+    inside = d.isNotNull() & (d >= date_literal(start)) & (d <= date_literal(end))
     return F.when(inside, surrogate_key(d)).otherwise(F.lit(UNKNOWN_KEY))
 
 

@@ -164,3 +164,20 @@ def test_landed_files_round_trip(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     want = sorted((name, n, text) for name, rows in by_file.items() for n, text in rows)
     assert got == want
+
+
+def test_seed_and_conform(spark):
+    from finmart.operators.lookup import conform
+    from finmart.sources.seed import read_seed
+
+    folder = tempfile.mkdtemp(prefix="seed-")
+    with open(os.path.join(folder, "currency_codes.csv"), "w", encoding="utf-8") as fh:
+        fh.write("currency_code,currency_name,region\nEUR,Euro,Europe\nUSD,US Dollar,North America\n")
+    seed = read_seed(spark, os.path.join(folder, "currency_codes.csv"))
+    assert [tuple(r) for r in seed.collect()] == [("EUR", "Euro", "Europe"), ("USD", "US Dollar", "North America")]
+
+    df = spark.createDataFrame([("x", "12", "extra")], "ticker string, volume string, junk string")
+    stamp = dt.datetime(2021, 1, 1)
+    out = conform(df, [("ticker", "string"), ("date", "date"), ("volume", "bigint"), ("_loaded_at", "timestamp_ntz")], {"_loaded_at": stamp})
+    assert out.dtypes == [("ticker", "string"), ("date", "date"), ("volume", "bigint"), ("_loaded_at", "timestamp_ntz")]
+    assert tuple(out.first()) == ("x", None, 12, stamp)
