@@ -14,11 +14,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on. AQE re-plans joins from runtime sizes (so only
-# sides measured small are broadcast) and splits skewed shuffle partitions.
+# sides measured small are broadcast), splits skewed shuffle partitions and
+# sizes reducers to the advisory size; scan splits of 256 MB keep map tasks
+# few but well inside executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.aggregatePushdown": "true",
 }
