@@ -10,7 +10,7 @@ from finmart.plans.warehouse import Warehouse
 from tests.conftest import data_root
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_distinct_cards_within_bounds(spark, scale):
     root = data_root(scale)
     stg = Warehouse(spark, root).stg_transactions.where(F.col("transaction_date").isNotNull())
