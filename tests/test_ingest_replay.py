@@ -115,3 +115,30 @@ def test_append_keeps_every_row(spark):
     result = ingest.append_transactions(store, lines)
     assert result.table.count() == raw.count() + result.rows_loaded
     assert result.rows_loaded == jobs.ingest_transaction_files(spark, root).count()
+
+
+def test_load_status_reports(spark):
+    root = data_root("odd")
+    bars = spark.read.parquet(os.path.join(root, "price_bars.parquet"))
+    payloads = spark.read.parquet(os.path.join(root, "fx_payloads.parquet"))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="status-"))
+    table, status = ingest.ingest_prices(store, bars)
+    rows = status.collect()
+    assert {r.ticker for r in rows} == {r.ticker for r in bars.select("ticker").distinct().collect()}
+    assert sum(r.bars_accepted for r in rows) >= table.count()
+    assert all(0 <= r.fetches_failed <= r.fetches for r in rows)
+
+    store.write(ingest.RAW_RATES_TABLE, spark.read.parquet(os.path.join(root, "fx_rates.parquet")))
+    _, pstatus = ingest.ingest_rates(store, payloads)
+    by_id = {r.payload_id: r for r in pstatus.collect()}
+    for p in payloads.collect():
+        try:
+            body = json.loads(p.body)
+        except ValueError:
+            assert by_id[p.payload_id].status == "malformed"
+            continue
+        if not (body.get("rates") or {}):
+            assert by_id[p.payload_id].status == "empty"
+        else:
+            assert by_id[p.payload_id].status in ("loaded", "up_to_date")
+            assert (by_id[p.payload_id].rows_accepted > 0) == (by_id[p.payload_id].status == "loaded")
