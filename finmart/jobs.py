@@ -472,3 +472,8 @@ def fraud_classifier(spark: SparkSession, root: str) -> DataFrame:
     from finmart.plans import classifier
 
     return classifier.train_and_score(Warehouse(spark, root).stg_transactions).scored
+
+
+def card_spend_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per card and month: spend, transactions, distinct merchants and the top merchant's share of spend."""
+    return analytics.card_spend_profile(Warehouse(spark, root).stg_transactions)

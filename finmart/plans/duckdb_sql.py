@@ -565,3 +565,14 @@ SELECT md5(CAST(d AS VARCHAR)) AS date_key, d AS date_day, CAST(isodow(d) - 1 AS
        month(d) = 1 AND day(d) = 1 AS is_year_start, month(d) = 12 AND day(d) = 31 AS is_year_end,
        isodow(d) NOT IN (6, 7) AS is_trading_day
 FROM (SELECT CAST(t.d AS DATE) AS d FROM range(DATE '2019-01-01', DATE '2027-01-01', INTERVAL 1 DAY) t(d)) s"""
+
+CARD_SPEND_PROFILE_SQL = _with("""
+SELECT card_number, year_number, month_number, CAST(sum(n) AS BIGINT) AS transaction_count,
+       CAST(sum(spend) AS DECIMAL(20,2)) AS total_spend, count(merchant_name) AS merchant_count,
+       CAST(round(CAST(max(spend) AS DECIMAL(38,6)) / nullif(sum(spend), 0), 6) AS DOUBLE) AS top_merchant_share
+FROM (SELECT card_number, CAST(year(transaction_date) AS INTEGER) AS year_number,
+             CAST(month(transaction_date) AS INTEGER) AS month_number, merchant_name,
+             count(*) AS n, sum(transaction_amount) AS spend
+      FROM stg_transactions WHERE card_number IS NOT NULL AND transaction_date IS NOT NULL
+      GROUP BY ALL) m
+GROUP BY 1, 2, 3""")

@@ -19,6 +19,7 @@ CASES = [
     ("resume_date_per_ticker", sql.RESUME_DATE_PER_TICKER_SQL),
     ("resume_date_global", sql.RESUME_DATE_GLOBAL_SQL),
     ("backfill_windows", sql.BACKFILL_WINDOWS_SQL),
+    ("card_spend_profile", sql.CARD_SPEND_PROFILE_SQL),
 ]
 
 
