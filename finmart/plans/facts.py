@@ -27,7 +27,7 @@ REPORTING_CURRENCY = "USD"
 
 # The currency seed is reference data (unique ISO codes). Up to this many rows
 # it is inlined into the plan as a literal map; beyond it the lookup is a
-# broadcast join.
+# plain join that the adaptive planner broadcasts only if it measures small.
 INLINE_SEED_MAX_ROWS = 5000
 
 
@@ -64,7 +64,7 @@ def currency_key_of(spark: SparkSession, df: DataFrame, code_col: str, out_col:
         key = F.when(F.col(code_col).isNull(), F.lit(None)).otherwise(F.try_element_at(lookup, F.col(code_col)))
         return df.withColumn(out_col, F.coalesce(key, F.lit(UNKNOWN_KEY)))
     dim = dim_currencies(spark, currency_codes)
-    return dimension_lookup(df, dim, {code_col: "currency_code"}, "currency_key", out_col, broadcast=True)
+    return dimension_lookup(df, dim, {code_col: "currency_code"}, "currency_key", out_col)
 
 
 def transactions_to_fact(

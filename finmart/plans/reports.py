@@ -217,7 +217,7 @@ def currency_exposure(fact_txn: DataFrame, fact_rates: DataFrame, dim_currencies
         .agg(F.sum("transaction_amount").alias("__amt"))
     )
     keyed_rates = rates.join(
-        F.broadcast(dim_currencies.where(F.col("currency_key") != "-1").select("currency_code", "currency_key")),
+        dim_currencies.where(F.col("currency_key") != "-1").select("currency_code", "currency_key"),
         "currency_code",
         "left",
     )
