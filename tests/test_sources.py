@@ -181,3 +181,21 @@ def test_seed_and_conform(spark):
     out = conform(df, [("ticker", "string"), ("date", "date"), ("volume", "bigint"), ("_loaded_at", "timestamp_ntz")], {"_loaded_at": stamp})
     assert out.dtypes == [("ticker", "string"), ("date", "date"), ("volume", "bigint"), ("_loaded_at", "timestamp_ntz")]
     assert tuple(out.first()) == ("x", None, 12, stamp)
+
+
+def test_loading_files_equals_loading_lines(spark):
+    from finmart.sources.csv_files import landed_lines
+
+    root = data_root("odd")
+    lines = spark.read.parquet(os.path.join(root, "card_txn_files.parquet"))
+    folder = tempfile.mkdtemp(prefix="landed-load-")
+    by_file: dict[str, list] = {}
+    for r in lines.collect():
+        by_file.setdefault(r.file_name, []).append((r.line_number, r.line))
+    for name, rows in by_file.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="\n") as fh:
+            fh.write("\n".join(text for _, text in sorted(rows)) + "\n")
+    stamp = dt.datetime(2021, 1, 10, 6)
+    from_files = parse_transaction_files(landed_lines(spark, folder), stamp).collect()
+    from_lines = parse_transaction_files(lines, stamp).collect()
+    assert sorted(map(tuple, from_files), key=repr) == sorted(map(tuple, from_lines), key=repr)
