@@ -96,3 +96,14 @@ def sync_schema(target: DataFrame, schema: StructType) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return target.select(*cols)
+
+
+def newer_than_target(df: DataFrame, column: str, target: DataFrame | None, target_column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is strictly greater than the greatest
+    ``target_column`` of ``target``; every row when the target is missing or
+    empty. The mark is a scalar subquery evaluated inside the same job, so
+    reading it costs no separate pass or driver round trip."""
+    if target is None:
+        return df
+    mark = target.agg(F.max(target_column)).scalar()
+    return df.where(F.when(mark.isNull(), F.lit(True)).otherwise(F.col(column) > mark))
