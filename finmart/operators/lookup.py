@@ -52,11 +52,6 @@ def append_default_member(spark: SparkSession, dim: DataFrame, values: Mapping[s
     return dim.unionByName(row)
 
 
-def select_as(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """Select ``(name, type)`` pairs, casting each column to its declared type."""
-    return df.select(*[F.col(n).cast(t).alias(n) for n, t in columns])
-
-
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of ``one_row`` -- a global aggregate, one row by
     construction -- to every row of ``df`` as scalar subqueries: each value
