@@ -58,10 +58,10 @@ def daily_full_run(
         store.write(ingest.RAW_RATES_TABLE, initial_rates)
     raw_rates, rate_status = ingest.ingest_rates(store, payloads)
 
-    # 2. staging (lazy views over the loaded tables) ------------------------------
-    stg_txn = staging.stage_transactions(raw_txn)
-    stg_prices = staging.stage_market_prices(raw_prices)
-    stg_rates = staging.stage_exchange_rates(raw_rates)
+    # 2. staging, written once; everything downstream reads the written rows --
+    stg_txn = store.write("stg_transactions", staging.stage_transactions(raw_txn))
+    stg_prices = store.write("stg_market_prices", staging.stage_market_prices(raw_prices))
+    stg_rates = store.write("stg_exchange_rates", staging.stage_exchange_rates(raw_rates))
 
     # 3. history --------------------------------------------------------------------
     snapshots = history.snapshot_run(store, stg_txn, run_ts)
