@@ -80,8 +80,9 @@ def dim_securities(spark: SparkSession, root: str) -> DataFrame:
 
 # facts ------------------------------------------------------------------------
 def fact_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Transaction fact (full build): hashed key plus date, USD currency, customer and merchant keys."""
-    return Warehouse(spark, root).fact_transactions
+    """Transaction fact (full refresh, written): hashed key plus date, USD currency, customer and merchant keys."""
+    store = _store(spark, "fact-transactions-refresh")
+    return store.write("fact_transactions", Warehouse(spark, root).fact_transactions)
 
 
 def fact_daily_prices(spark: SparkSession, root: str) -> DataFrame:
