@@ -1,8 +1,13 @@
 """One function per published table or report.
 
 Each takes a SparkSession and the folder that holds the raw tables
-(``<root>/<table>.parquet``) and returns a lazy DataFrame with the table's
+(``<root>/<table>.parquet``) and returns a DataFrame with the table's
 published columns. Parameters keep their documented defaults.
+
+Reports and models are lazy plans. Jobs whose work is to persist state --
+loads, the full-refresh transaction fact, incremental facts, the history,
+the quality suite's build, the daily job, publishing -- write under a fresh
+folder of the shared checkpoint root first and return what they wrote.
 """
 
 from __future__ import annotations
