@@ -73,7 +73,7 @@ def host_reputation(pages: DataFrame) -> DataFrame:
     of one page.
     """
     labels = F.split("host", r"\.")
-    long = F.element_at(labels, -2).isin(*SECOND_LEVEL) & (F.length(F.element_at(labels, -1)) == 2) & (F.size(labels) > 2)
+    long = F.try_element_at(labels, F.lit(-2)).isin(*SECOND_LEVEL) & (F.length(F.element_at(labels, -1)) == 2) & (F.size(labels) > 2)
     suffix_labels = F.when(long, 2).otherwise(1)
     hosts = pages.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad"))
     hosts = hosts.select(
