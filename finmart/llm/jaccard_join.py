@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.llm.components import connected_components
@@ -223,12 +223,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     rest = shared.select("gram", "class", "size", "place").distinct().join(named, "class", "left")
     rest = rest.withColumn("star", F.coalesce("star", "class"))
     several = rest.groupBy("gram").agg(F.min("star").alias("low"), F.max("star").alias("high")).where("low <> high").select("gram")
-    rest = stored(rest.join(several, "gram", "left_semi"), "open-shingles")
-    a = rest.where("place <= size - ceil(8 * size / 9)").selectExpr("gram", "class AS a", "size AS a_size", "place AS a_place", "star AS a_star")
-    b = rest.selectExpr("gram", "class AS b", "size AS b_size", "place AS b_place", "star AS b_star")
+    # Only these shingles can be common to such a pair, so of a set's places before a shingle only theirs count.
+    in_order = Window.partitionBy("class").orderBy("place")
+    rest = stored(rest.join(several, "gram", "left_semi").withColumn("before", F.row_number().over(in_order) - 1), "open-shingles")
+    of = lambda side: [f"{c} AS {side}_{c}" for c in ("size", "place", "before", "star")]
+    a = rest.where("place <= size - ceil(8 * size / 9)").selectExpr("gram", "class AS a", *of("a"))
+    b = rest.selectExpr("gram", "class AS b", *of("b"))
     pairs = a.join(b, "gram").where(
         "a_star <> b_star AND (a_size < b_size OR a_size = b_size AND a < b) AND 5 * a_size >= 4 * b_size"
-        " AND least(a_place, b_place) + least(a_size - a_place, b_size - b_place) >= ceil(4 * (a_size + b_size) / 9)"
+        " AND least(a_before, b_before) + least(a_size - a_place, b_size - b_place) >= ceil(4 * (a_size + b_size) / 9)"
     )
     more = _verified(pairs.select("a", "b").distinct(), classes, texts)
     groups = connected_components(links.union(more))
