@@ -56,7 +56,7 @@ def count_words(training: DataFrame) -> DataFrame:
         for batch in batches:
             for _, _, words in word_chunks(batch["text"]):
                 parts.append(np.unique(_with_ends(words), return_counts=True))
-            if len(parts) > 16:
+            if len(parts) > 32:
                 parts = [merged()]
         if parts:
             words, times = merged()
@@ -121,7 +121,7 @@ def _head_classes(training: DataFrame, head: np.ndarray, times: np.ndarray) -> n
             word = np.where(head[slot] == tokens, number[slot], CLUSTERED)
             last = _before(word, CLUSTERED)
             both = (word < CLUSTERED) & (last < CLUSTERED)
-            table += np.bincount(last[both] * CLUSTERED + word[both], minlength=len(table)).astype(np.uint32)
+            np.add.at(table, last[both] * CLUSTERED + word[both], np.uint32(1))
 
     pairs = summed_table(training.select("text"), word_pairs, CLUSTERED * CLUSTERED).reshape(CLUSTERED, CLUSTERED)[: len(top), : len(top)].astype(float)
     of_top = exchange_classes(pairs)

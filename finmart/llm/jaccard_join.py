@@ -65,7 +65,7 @@ def _count_shingles(batch: pa.RecordBatch, table: np.ndarray) -> None:
         found = [s for s in shingle_sets(words) if len(s)]
         if found:
             slots = (np.concatenate(found) & np.uint64(COUNTERS - 1)).astype(np.int64)
-            table += np.bincount(slots, minlength=COUNTERS).astype(np.uint32)
+            np.add.at(table, slots, np.uint32(1))
 
 
 def _prefixes(frequencies):

@@ -36,10 +36,10 @@ def gram_counts(column: pa.Array) -> Iterator[np.ndarray]:
 
     Case, digits and punctuation don't count; a run of them is one blank.
     """
-    for _, _, data, offsets in chunks(pc.utf8_lower(column), 1 << 20):
+    for _, _, data, offsets in chunks(pc.utf8_lower(column)):
         text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-        for a in range(0, len(offsets) - 1, 1024):
-            b = min(a + 1024, len(offsets) - 1)
+        for a in range(0, len(offsets) - 1, 256):
+            b = min(a + 256, len(offsets) - 1)
             part = slice(offsets[a], offsets[b])
             folded = letters_only(data[part])
             once = np.ones(len(folded), dtype=bool)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from finmart.llm.stored import stored
+
 MOST_REPEATS = 2.0
 BLOCKS = 256
 _GRID = 16
@@ -74,7 +76,7 @@ def mix_sources(documents: DataFrame, seed: int = 0, entropy: float | None = Non
     a source without words once. Null sources are one source, named by null.
     """
     rows = documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("tokens"))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BLOCKS)))
+    rows = stored(rows.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BLOCKS))), "document-tokens")
     blocks = rows.groupBy("source", "block").agg(F.sum("tokens").alias("tokens"))
     sources = source_tokens(blocks)
     exponent = mixing_exponent(sources, entropy, None if entropy is not None else most_repeats)

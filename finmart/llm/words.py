@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 SHINGLE_WORDS = 5
 
 _SPACES = np.array([0x20, *range(0x09, 0x0E)])
