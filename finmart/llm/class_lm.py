@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finmart.llm.batches import bounded
 from finmart.llm.count_tables import summed_table
 from finmart.llm.stored import stored
 from finmart.llm.words import Words, word_chunks
@@ -159,7 +160,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     training texts, nothing is known and every token has probability 1.
     """
     context = documents.sparkSession.sparkContext
-    vocabulary = stored(count_words(training), "vocabulary")
+    vocabulary = stored(count_words(bounded(training)), "vocabulary")
     distinct, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
     slot = F.col("word").bitwiseAND(F.lit(SLOTS - 1))
     chosen = vocabulary.groupBy(slot.alias("slot")).agg(F.max(F.struct("times", "word")).alias("w")).select("slot", "w.word", "w.times").toArrow()

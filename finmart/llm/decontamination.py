@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finmart.llm.batches import bounded
 from finmart.llm.words import gram_hashes, plain_word_chunks
 
 SEED_WORDS = 3
@@ -115,7 +116,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least_score: float
     """
     spark = documents.sparkSession
     schema = "doc_id long, item_id long, score double, start_word int, end_word int"
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    documents = bounded(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text IS NOT NULL AND item_id IS NOT NULL").distinct()
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // ITEM_BLOCK_BYTES)

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from finmart.llm.batches import bounded
 from finmart.llm.components import connected_components
 from finmart.llm.count_tables import summed_table
 from finmart.llm.stored import stored
@@ -190,7 +191,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     an empty table gives an empty result.
     """
     spark = documents.sparkSession
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    documents = bounded(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     described = stored(documents.mapInArrow(_describe, "doc_id long, n_shingles long, class long, spread binary"), "shingle-sets")
     filled = described.where("n_shingles > 0")
     classes = stored(filled.groupBy("class").agg(*(F.min(c).alias(c) for c in ("doc_id", "n_shingles", "spread"))), "classes")

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finmart.llm.batches import bounded
 from finmart.llm.words import chunks, letters_only, mix
 
 FEATURES = 4096
@@ -97,7 +98,7 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Centroi
     Learns from about ``per_language`` texts of each language, chosen by the hash
     of the text; rows without text or language teach nothing.
     """
-    labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
+    labelled = bounded(labelled).select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     shares = {lang: min(1.0, per_language / n) for lang, n in labelled.groupBy("lang").count().collect()}
     if not shares:
         return Centroids([], np.zeros((0, FEATURES)), np.ones(FEATURES))
@@ -158,5 +159,5 @@ def identify(documents: DataFrame, centroids: Centroids, least_cosine: float = L
                 names=["doc_id", "lang_pred", "score", "accepted"],
             )
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = bounded(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double, accepted boolean")

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from finmart.llm.batches import bounded
 from finmart.llm.words import mix, word_chunks
 
 SEGMENT_TOKENS = 1 << 20
@@ -181,7 +182,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, end_id: i
             yield flush()
 
     rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), "text")
-    rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    rows = bounded(rows).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     rows.mapInArrow(encode, _SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
