@@ -1,16 +1,28 @@
-"""Batches of bounded size between Spark and Python."""
+"""Python functions over Arrow batches of bounded size."""
 
 from __future__ import annotations
 
+import gc
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 BATCH_BYTES = 4 << 20
 
 
-def bounded(df: DataFrame) -> DataFrame:
-    """``df``, with its session set to hand Python tasks at most about 4 MB at a time.
+def mapped(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``df.mapInArrow(function, schema)`` for rows of any length.
 
-    By default a batch is 10,000 rows, which for long texts can be gigabytes.
+    The session is set to hand over at most about 4 MB at a time (by default
+    it is 10,000 rows, which for long texts can be gigabytes), and each task first
+    frees what earlier ones left in its worker.
     """
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    return df
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        yield from function(batches)
+
+    return df.mapInArrow(run, schema)

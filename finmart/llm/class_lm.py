@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finmart.llm.batches import bounded
+from finmart.llm.batches import mapped
 from finmart.llm.count_tables import summed_table
 from finmart.llm.stored import stored
 from finmart.llm.words import Words, word_chunks
@@ -64,7 +64,7 @@ def count_words(training: DataFrame) -> DataFrame:
             for a in range(0, len(words), 1 << 16):
                 yield pa.RecordBatch.from_arrays([pa.array(words[a : a + (1 << 16)].view(np.int64)), pa.array(times[a : a + (1 << 16)])], names=["word", "times"])
 
-    return training.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    return training.select("text").transform(mapped, count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
 
 
 def _gain(x: np.ndarray) -> np.ndarray:
@@ -160,7 +160,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     training texts, nothing is known and every token has probability 1.
     """
     context = documents.sparkSession.sparkContext
-    vocabulary = stored(count_words(bounded(training)), "vocabulary")
+    vocabulary = stored(count_words(training), "vocabulary")
     distinct, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
     slot = F.col("word").bitwiseAND(F.lit(SLOTS - 1))
     chosen = vocabulary.groupBy(slot.alias("slot")).agg(F.max(F.struct("times", "word")).alias("w")).select("slot", "w.word", "w.times").toArrow()
@@ -218,7 +218,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
                 )
 
     schema = "doc_id long, n_tokens long, n_known long, base double, own double, others array<long>"
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, schema)
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").transform(mapped, score, schema)
     scored = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
     others = scored.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(F.count("*").alias("n"))
     others = others.join(vocabulary, "word", "left").groupBy("row").agg(

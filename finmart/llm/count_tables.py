@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from finmart.llm.batches import mapped
+
 _BLOCKS = 128
 _SCHEMA = "block int, counts binary"
 
@@ -42,6 +44,6 @@ def summed_table(df: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None
         yield _rows([(key[0].as_py(), zlib.compress(counts.tobytes(), 1))])
 
     table = np.zeros(size, np.int64)
-    for block, counts in df.mapInArrow(fill, _SCHEMA).groupBy("block").applyInArrow(total, _SCHEMA).collect():
+    for block, counts in df.transform(mapped, fill, _SCHEMA).groupBy("block").applyInArrow(total, _SCHEMA).collect():
         table[block * width : (block + 1) * width] = np.frombuffer(zlib.decompress(counts), np.int64)
     return table

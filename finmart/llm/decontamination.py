@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finmart.llm.batches import bounded
+from finmart.llm.batches import mapped
 from finmart.llm.words import gram_hashes, plain_word_chunks
 
 SEED_WORDS = 3
@@ -116,7 +116,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least_score: float
     """
     spark = documents.sparkSession
     schema = "doc_id long, item_id long, score double, start_word int, end_word int"
-    documents = bounded(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text IS NOT NULL AND item_id IS NOT NULL").distinct()
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // ITEM_BLOCK_BYTES)
@@ -133,7 +133,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least_score: float
 def _copies(documents: DataFrame, items: _Items, least_score: float, schema: str) -> DataFrame:
     context = documents.sparkSession.sparkContext
     distinct = context.broadcast(items.distinct)
-    counted = documents.select("text").mapInArrow(lambda batches: _gram_counts(distinct, batches), "gram int, times long")
+    counted = documents.select("text").transform(mapped, lambda batches: _gram_counts(distinct, batches), "gram int, times long")
     times = np.zeros(len(items.distinct), np.int64)
     for gram, n in counted.groupBy("gram").sum("times").collect():
         times[gram] = n
@@ -183,4 +183,4 @@ def _copies(documents: DataFrame, items: _Items, least_score: float, schema: str
                             names=["doc_id", "item_id", "score", "start_word", "end_word"],
                         )
 
-    return documents.mapInArrow(search, schema)
+    return documents.transform(mapped, search, schema)

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from finmart.llm.batches import bounded
+from finmart.llm.batches import mapped
 from finmart.llm.components import connected_components
 from finmart.llm.count_tables import summed_table
 from finmart.llm.stored import stored
@@ -175,9 +175,9 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFra
     """Of candidate pairs of classes (a, b), those that are similar, as pairs of their documents (a, b)."""
     of = lambda side: classes.selectExpr(f"class AS {side}_class", f"doc_id AS {side}", f"n_shingles AS {side}_size", f"spread AS {side}_spread")
     pairs = pairs.selectExpr("a AS a_class", "b AS b_class").join(of("a"), "a_class").join(of("b"), "b_class")
-    pairs = pairs.select("a", "b", "a_size", "b_size", "a_spread", "b_spread").mapInArrow(_spread_allows, "a long, b long")
+    pairs = pairs.select("a", "b", "a_size", "b_size", "a_spread", "b_spread").transform(mapped, _spread_allows, "a long, b long")
     text_of = lambda side: texts.selectExpr(f"doc_id AS {side}", f"text AS {side}_text")
-    return pairs.join(text_of("a"), "a").join(text_of("b"), "b").select("a", "b", "a_text", "b_text").mapInArrow(_similar, "a long, b long")
+    return pairs.join(text_of("a"), "a").join(text_of("b"), "b").select("a", "b", "a_text", "b_text").transform(mapped, _similar, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -191,17 +191,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     an empty table gives an empty result.
     """
     spark = documents.sparkSession
-    documents = bounded(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
-    described = stored(documents.mapInArrow(_describe, "doc_id long, n_shingles long, class long, spread binary"), "shingle-sets")
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    described = stored(documents.transform(mapped, _describe, "doc_id long, n_shingles long, class long, spread binary"), "shingle-sets")
     filled = described.where("n_shingles > 0")
     classes = stored(filled.groupBy("class").agg(*(F.min(c).alias(c) for c in ("doc_id", "n_shingles", "spread"))), "classes")
 
     frequencies = spark.sparkContext.broadcast(np.minimum(summed_table(documents.select("text"), _count_shingles, COUNTERS), 2**32 - 1).astype(np.uint32))
-    entries = documents.select("text").mapInArrow(_prefixes(frequencies), "gram long, class long, size int, place int")
+    entries = documents.select("text").transform(mapped, _prefixes(frequencies), "gram long, class long, size int, place int")
     shared = stored(
         entries.repartition("gram")
         .sortWithinPartitions("gram", "place", "class")
-        .mapInArrow(_with_first, "gram long, class long, size int, place int, first_class long, first_size int, first_place int"),
+        .transform(mapped, _with_first, "gram long, class long, size int, place int, first_class long, first_size int, first_place int"),
         "shared-shingles",
     )
     involved = classes.join(shared.select("class").distinct(), "class", "left_semi")

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finmart.llm.batches import bounded
+from finmart.llm.batches import mapped
 from finmart.llm.words import chunks, letters_only, mix
 
 FEATURES = 4096
@@ -98,7 +98,7 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Centroi
     Learns from about ``per_language`` texts of each language, chosen by the hash
     of the text; rows without text or language teach nothing.
     """
-    labelled = bounded(labelled).select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
+    labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     shares = {lang: min(1.0, per_language / n) for lang, n in labelled.groupBy("lang").count().collect()}
     if not shares:
         return Centroids([], np.zeros((0, FEATURES)), np.ones(FEATURES))
@@ -113,7 +113,7 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Centroi
                 yield pa.RecordBatch.from_arrays([batch["lang"].slice(done, len(rows)), pa.array(rows, pa.binary())], names=["lang", "counts"])
                 done += len(rows)
 
-    sample = sorted(tuple(r) for r in chosen.mapInArrow(vectors, "lang string, counts binary").collect())
+    sample = sorted(tuple(r) for r in chosen.transform(mapped, vectors, "lang string, counts binary").collect())
     langs = np.array([lang for lang, _ in sample])
     counts = np.frombuffer(b"".join(c for _, c in sample), "<u2").reshape(-1, FEATURES).astype(np.float32)
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
@@ -159,5 +159,5 @@ def identify(documents: DataFrame, centroids: Centroids, least_cosine: float = L
                 names=["doc_id", "lang_pred", "score", "accepted"],
             )
 
-    rows = bounded(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
-    return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double, accepted boolean")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return rows.transform(mapped, predict, "doc_id long, lang_pred string, score double, accepted boolean")

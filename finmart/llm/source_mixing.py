@@ -10,7 +10,7 @@ its token budget.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.llm.stored import stored
@@ -62,47 +62,64 @@ def mixing_exponent(sources: DataFrame, entropy: float | None = None, most_repea
     return low if entropy is not None else high
 
 
-def mix_sources(documents: DataFrame, seed: int = 0, entropy: float | None = None, most_repeats: float | None = MOST_REPEATS, budget: int | None = None) -> DataFrame:
+def _block(seed: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BLOCKS))
+
+
+def _tokens() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("tokens")
+
+
+def block_epochs(blocks: DataFrame, seed: int = 0, entropy: float | None = None, most_repeats: float | None = MOST_REPEATS, budget: int | None = None) -> DataFrame:
+    """How often each block (source, block, tokens) is read: adds weight, the source's share of the mixture, and epochs.
+
+    A source reads all its blocks in every full epoch, and in the last one, in an
+    order of its own, those of which at least half fits into the rest of its budget.
+    """
+    sources = source_tokens(blocks)
+    exponent = mixing_exponent(sources, entropy, None if entropy is not None else most_repeats)
+    power = F.pow(F.col("tokens").cast("double"), F.lit(exponent))
+    scale, least = sources.agg(F.sum(power), F.min(power / F.col("tokens"))).first()
+    scale, least = scale or 1.0, least or 1.0
+    total = float(budget) if budget is not None else scale / least
+    weight = power / scale
+    weights = sources.select(F.col("source").alias("of"), weight.alias("weight"), (weight * total / F.col("tokens")).alias("wanted"), F.col("tokens").alias("all"))
+    full = F.floor(F.col("wanted") + 1e-9)
+    order = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), full + 1, "block"), "block")
+    room = (F.col("wanted") - full) * F.col("all") - F.sum("tokens").over(order) + F.col("tokens") / 2
+    joined = blocks.join(weights, F.col("source").eqNullSafe(F.col("of")), "left")
+    epochs = F.coalesce(full + F.when((F.col("tokens") > 0) & (room >= 0), 1).otherwise(0), F.lit(1))
+    return joined.select("source", "block", "tokens", F.coalesce("weight", F.lit(0.0)).alias("weight"), epochs.cast("int").alias("epochs"))
+
+
+def _read(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """A row of ``rows`` (source, block and others) for each epoch in which its block is read."""
+    table = stored(table.select(F.col("source").alias("of"), F.col("block").alias("in"), "weight", "epochs"), "block-epochs")
+    read = rows.join(table, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("in"))).where("epochs > 0")
+    return read.withColumn("epoch", F.explode(F.sequence(F.lit(1), "epochs")))
+
+
+def mix_sources(documents: DataFrame, seed: int = 0, **target: float | None) -> DataFrame:
     """The training order of ``documents`` (doc_id, text, source) under temperature weights.
 
     Returns a row for each time a document is read: doc_id, source, tokens
     (words of the text), epoch (from 1), weight (the source's share of the
     mixture) and place: reading by place gives the blocks of all sources in one
-    random permutation per epoch, with each block's documents together. Without
-    a ``budget`` of tokens the mixture is as long as it must be to read every
-    document at least once. A smaller one leaves out the blocks of each source
-    that don't fit; a block that fits in part gives its first documents.
-    Documents without words are read once in every full epoch of their source;
-    a source without words once. Null sources are one source, named by null.
+    random permutation per epoch, with each block's documents together.
+    ``target`` is that of ``block_epochs``: entropy or most_repeats, and a budget of
+    tokens, met to half a block (about 1/512 of a source). Without a budget the
+    mixture is as long as it must be to read every document at least once. A
+    source without words is read once. Null sources are one source. Repeated
+    rows are read as often as they are there.
     """
-    rows = documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("tokens"))
-    rows = stored(rows.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BLOCKS))), "document-tokens")
+    rows = stored(documents.select("doc_id", "source", _tokens(), _block(seed).alias("block")), "document-tokens")
     blocks = rows.groupBy("source", "block").agg(F.sum("tokens").alias("tokens"))
-    sources = source_tokens(blocks)
-    exponent = mixing_exponent(sources, entropy, None if entropy is not None else most_repeats)
-    power = F.pow(F.col("tokens").cast("double"), F.lit(exponent))
-    figures = sources.agg(F.sum(power), F.min(power / F.col("tokens"))).first()
-    scale, least = figures[0] or 1.0, figures[1] or 1.0
-    total = float(budget) if budget is not None else scale / least
-    weights = sources.select("source", (power / scale).alias("weight"), (power / scale * total / F.col("tokens")).alias("epochs"))
-    weights = weights.withColumn("full", F.floor(F.col("epochs") + 1e-9)).withColumn("part", F.greatest(F.col("epochs") - F.col("full"), F.lit(0.0)))
-
-    # The last, partial epoch takes whole blocks in its own order, then some documents of one more.
-    order = F.xxhash64(F.lit(seed), F.col("full") + 1, "block")
-    last = blocks.join(weights, blocks["source"].eqNullSafe(weights["source"])).select(blocks["*"], "weight", "full", "part")
-    in_order = Window.partitionBy("source").orderBy(order, "block")
-    everything = Window.partitionBy("source")
-    last = last.select(
-        "source", "block", "weight", "full",
-        (F.col("part") * F.sum("tokens").over(everything) - F.sum("tokens").over(in_order) + F.col("tokens")).alias("room"),
-        F.col("tokens").alias("block_tokens"),
-    )
-    joined = rows.join(last.withColumnRenamed("source", "of").withColumnRenamed("block", "in"), F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("in")), "left")
-    cut = (F.col("room") > 0) & (F.col("room") < F.col("block_tokens"))
-    whole = joined.where(~F.coalesce(cut, F.lit(False))).withColumn("extra", F.coalesce((F.col("room") > 0) & (F.col("room") >= F.col("block_tokens")), F.lit(False)))
-    within = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    some = joined.where(cut).withColumn("extra", F.sum("tokens").over(within) <= F.col("room"))
-    read = whole.unionByName(some).withColumn("epochs", F.coalesce("full", F.lit(1)) + F.col("extra").cast("long")).where("epochs > 0")
-    read = read.withColumn("epoch", F.explode(F.sequence(F.lit(1).cast("long"), F.col("epochs"))))
     place = F.struct("epoch", F.xxhash64(F.lit(seed), "epoch", "source", "block").alias("block"), F.xxhash64(F.lit(seed), "epoch", "doc_id").alias("document"))
-    return read.select("doc_id", "source", "tokens", F.col("epoch").cast("int").alias("epoch"), F.coalesce("weight", F.lit(0.0)).alias("weight"), place.alias("place"))
+    return _read(rows, block_epochs(blocks, seed, **target)).select("doc_id", "source", "tokens", "epoch", "weight", place.alias("place"))
+
+
+def repeat_documents(documents: DataFrame, seed: int = 0, **target: float | None) -> DataFrame:
+    """``documents`` itself, each row as often as ``mix_sources`` reads it."""
+    rows = documents.withColumn("block", _block(seed))
+    blocks = stored(rows.select("source", "block", _tokens()).groupBy("source", "block").agg(F.sum("tokens").alias("tokens")), "blocks")
+    return _read(rows, block_epochs(blocks, seed, **target)).select(documents.columns)

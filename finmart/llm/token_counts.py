@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finmart.llm.batches import bounded
+from finmart.llm.batches import mapped
 from finmart.llm.words import word_chunks
 
 ROOT = 0
@@ -131,5 +131,5 @@ def token_counts(documents: DataFrame, tokens: list[bytes], before_word: bytes =
             columns = [pa.array(np.concatenate(c).astype(np.int64)) for c in (n_words, n_tokens)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", "n_words", "n_tokens"])
 
-    rows = bounded(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
-    return rows.mapInArrow(count, "doc_id long, n_words long, n_tokens long")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return rows.transform(mapped, count, "doc_id long, n_words long, n_tokens long")

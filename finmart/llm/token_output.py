@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from finmart.llm.batches import bounded
+from finmart.llm.batches import mapped
 from finmart.llm.words import mix, word_chunks
 
 SEGMENT_TOKENS = 1 << 20
@@ -106,19 +106,19 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Add distinct new words, in the order of their hashes."""
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         length = np.array([len(x) for x in ids], np.int64)
         at = len(self.ids) + np.cumsum(length) - length
         self.ids = np.concatenate([self.ids, np.array([i for x in ids for i in x], np.uint32)])
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known)
-        self.known = known[order]
-        self.at = np.concatenate([self.at, at])[order]
-        self.length = np.concatenate([self.length, length])[order]
+        place = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, place, hashes)
+        self.at = np.insert(self.at, place, at)
+        self.length = np.insert(self.length, place, length)
 
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids, number of ids of each text) for runs of texts."""
-        for _, _, words in word_chunks(column, fold_case=False):
+        for _, _, words in word_chunks(column, 1 << 21, fold_case=False):
             distinct, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
             place = np.searchsorted(self.known, distinct)
             new = np.ones(len(distinct), dtype=bool)
@@ -182,8 +182,8 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, end_id: i
             yield flush()
 
     rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), "text")
-    rows = bounded(rows).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    rows.mapInArrow(encode, _SCHEMA).write.option("compression", "zstd").parquet(path)
+    rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    rows.transform(mapped, encode, _SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -211,7 +211,7 @@ def document_digests(segments: DataFrame) -> DataFrame:
                 )
 
     columns = segments.select("keys", "ends", "id_bytes", "payload", "offset")
-    return columns.mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return columns.transform(mapped, digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def fetch_documents(spark: SparkSession, path: str, keys: list[int]) -> DataFrame:
@@ -232,4 +232,4 @@ def fetch_documents(spark: SparkSession, path: str, keys: list[int]) -> DataFram
     if not len(wanted):
         return spark.createDataFrame([], "doc_id long, ids array<long>")
     near = spark.read.schema(_SCHEMA).parquet(path).where((F.col("last_key") >= int(wanted[0])) & (F.col("first_key") <= int(wanted[-1])))
-    return near.mapInArrow(fetch, "doc_id long, ids array<long>")
+    return near.transform(mapped, fetch, "doc_id long, ids array<long>")
