@@ -9,13 +9,12 @@ every task only when they are few.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from finmart.llm import language_id
 from finmart.llm.decontamination import contaminated
 from finmart.llm.jaccard_join import near_duplicates
 from finmart.llm.queries import written_digests
-from finmart.llm.source_mixing import mix_sources
+from finmart.llm.source_mixing import repeat_documents
 from finmart.llm.stored import stored
 from finmart.sources.tables import read_table
 
@@ -41,9 +40,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of small sources as their weight asks; every document stays at least once."""
-    times = mix_sources(docs).groupBy("doc_id").agg(F.max("epoch").alias("times")).where("times > 1")
-    repeated = docs.join(stored(times, "repeats"), "doc_id", "left")
-    return repeated.withColumn("time", F.explode(F.sequence(F.lit(1), F.coalesce("times", F.lit(1))))).select(docs.columns)
+    return repeat_documents(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
