@@ -7,7 +7,8 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from finmart.functions.calendar import date_literal, timestamp_literal
 from finmart.operators import quality
@@ -175,12 +176,14 @@ def source_freshness(
 
 
 def count_or_missing(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """One row ``(table_name, row_count)``; -1 when the table cannot be read."""
+    """One row ``(table_name, row_count)``; -1 when the table cannot be read.
+
+    Counts at once, since a damaged file only shows when it is read."""
     try:
-        df = build()
-        return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-    except (AnalysisException, OSError, KeyError):
-        return spark.createDataFrame([(name, -1)], "table_name string, row_count bigint")
+        count = build().count()
+    except (PySparkException, Py4JJavaError, OSError, KeyError):
+        count = -1
+    return spark.createDataFrame([(name, count)], "table_name string, row_count bigint")
 
 
 def layer_row_counts(spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:

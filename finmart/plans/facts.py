@@ -4,8 +4,8 @@ Lookups against dimensions that are built from the fact's own staged rows
 (calendar, customers, merchants, securities) are derived from the hashed
 natural key: every non-NULL natural key has a dimension row by construction,
 so the key is known without joining the largest table to a growing
-dimension. Lookups against the currency seed are real joins against a table
-whose rows are unique ISO codes, small enough to broadcast.
+dimension. Lookups against the currency seed are joins to one row per code,
+which the planner broadcasts when the seed measures small.
 """
 
 from __future__ import annotations
@@ -15,56 +15,24 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from finmart.functions.keys import UNKNOWN_KEY, natural_key_lookup, surrogate_key
+from finmart.functions.keys import natural_key_lookup, surrogate_key
 from finmart.functions.securities import trading_currency
 from finmart.operators.dedup import dedup_latest
 from finmart.operators.lookup import dimension_lookup
-from finmart.plans.dimensions import SPINE_END, SPINE_START, date_key_lookup, dim_currencies
+from finmart.plans.dimensions import SPINE_END, SPINE_START, date_key_lookup
 from finmart.schemas import FACT_DAILY_PRICES, FACT_EXCHANGE_RATES, FACT_TRANSACTIONS, names
 
 REPORTING_CURRENCY = "USD"
 
 
-# The currency seed is reference data (unique ISO codes). Up to this many rows
-# it is inlined into the plan as a literal map; beyond it the lookup is a
-# plain join that the adaptive planner broadcasts only if it measures small.
-INLINE_SEED_MAX_ROWS = 5000
+def currency_key_of(df: DataFrame, code_col: str, out_col: str, currency_codes: DataFrame) -> DataFrame:
+    """Add ``out_col`` = the currency dimension's key of ``code_col``, the unknown key for other codes.
 
-
-_SEED_MAPS: dict[int, tuple[DataFrame, object]] = {}
-
-
-def currency_key_map(currency_codes: DataFrame):
-    """A literal ``code -> currency_key`` map for a bounded seed, or None when
-    the seed is larger than ``INLINE_SEED_MAX_ROWS``. Reads at most that many
-    rows plus one to decide, once per seed DataFrame."""
-    cached = _SEED_MAPS.get(id(currency_codes))
-    if cached is not None and cached[0] is currency_codes:
-        return cached[1]
-    result = _currency_key_map(currency_codes)
-    _SEED_MAPS[id(currency_codes)] = (currency_codes, result)
-    return result
-
-
-def _currency_key_map(currency_codes: DataFrame):
-    codes = [r[0] for r in currency_codes.select("currency_code").limit(INLINE_SEED_MAX_ROWS + 1).collect()]
-    if len(codes) > INLINE_SEED_MAX_ROWS:
-        return None
-    pairs = []
-    for code in codes:
-        if code is not None:
-            pairs += [F.lit(code), surrogate_key(F.lit(code))]
-    return F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
-
-
-def currency_key_of(spark: SparkSession, df: DataFrame, code_col: str, out_col: str, currency_codes: DataFrame) -> DataFrame:
-    """Add ``out_col`` = the currency dimension's key of ``code_col``."""
-    lookup = currency_key_map(currency_codes)
-    if lookup is not None:
-        key = F.when(F.col(code_col).isNull(), F.lit(None)).otherwise(F.try_element_at(lookup, F.col(code_col)))
-        return df.withColumn(out_col, F.coalesce(key, F.lit(UNKNOWN_KEY)))
-    dim = dim_currencies(spark, currency_codes)
-    return dimension_lookup(df, dim, {code_col: "currency_code"}, "currency_key", out_col)
+    The seed is reduced to one row per code, so a repeated code can't repeat
+    fact rows."""
+    codes = currency_codes.select("currency_code").where(F.col("currency_code").isNotNull()).distinct()
+    codes = codes.withColumn("currency_key", surrogate_key("currency_code"))
+    return dimension_lookup(df, codes, {code_col: "currency_code"}, "currency_key", out_col)
 
 
 def transactions_to_fact(
@@ -75,7 +43,7 @@ def transactions_to_fact(
 ) -> DataFrame:
     """Fact rows for staged transactions (full build or a delta)."""
     keyed = currency_key_of(
-        spark, stg_transactions.withColumn("__usd", F.lit(REPORTING_CURRENCY)), "__usd", "__usd_key", currency_codes
+        stg_transactions.withColumn("__usd", F.lit(REPORTING_CURRENCY)), "__usd", "__usd_key", currency_codes
     ).select(
         surrogate_key("trans_num").alias("transaction_key"),
         date_key_lookup("transaction_date", *spine).alias("date_key"),
@@ -119,7 +87,7 @@ def price_rows_to_fact(
     is left NULL for the caller to fill."""
     t = F.col("ticker_symbol")
     with_ccy = price_rows.withColumn("__trading_currency", trading_currency(t))
-    with_key = currency_key_of(spark, with_ccy, "__trading_currency", "currency_key", currency_codes)
+    with_key = currency_key_of(with_ccy, "__trading_currency", "currency_key", currency_codes)
     return with_key.select(
         surrogate_key("ticker_symbol", "price_date").alias("price_key"),
         date_key_lookup("price_date", *spine).alias("date_key"),
@@ -174,8 +142,8 @@ def rate_rows_to_fact(
     currency_codes: DataFrame,
     spine: tuple[dt.date, dt.date] = (SPINE_START, SPINE_END),
 ) -> DataFrame:
-    keyed = currency_key_of(spark, rate_rows, "base_currency", "base_currency_key", currency_codes)
-    keyed = currency_key_of(spark, keyed, "target_currency", "target_currency_key", currency_codes)
+    keyed = currency_key_of(rate_rows, "base_currency", "base_currency_key", currency_codes)
+    keyed = currency_key_of(keyed, "target_currency", "target_currency_key", currency_codes)
     return keyed.select(
         surrogate_key("base_currency", "target_currency", "rate_date").alias("rate_key"),
         date_key_lookup("rate_date", *spine).alias("date_key"),

@@ -95,7 +95,7 @@ def daily_full_run(
         "fact_exchange_rates": lambda: fact_rates,
     }
     suite_tables = {**tables, "currency_codes": lambda: currency_codes, "snap_customers": lambda: snapshots}
-    tests = store.write(TEST_RESULTS_TABLE, quality_suite.run_suite(suite_tables))
+    tests = store.write(TEST_RESULTS_TABLE, quality_suite.run_suite(suite_tables, persist=False))
     counts = checks.layer_row_counts(spark, tables)
     recon = store.write(RECONCILE_TABLE, checks.reconcile_counts(spark, counts))
     warned = recon.agg(F.max(F.when(~F.col("passed"), 1).otherwise(0)).alias("w"))
