@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from finmart.functions.keys import natural_key_lookup, surrogate_key
+from finmart.functions.keys import UNKNOWN_KEY, natural_key_lookup, surrogate_key
 from finmart.functions.securities import trading_currency
 from finmart.operators.dedup import dedup_latest
 from finmart.operators.lookup import dimension_lookup
@@ -42,12 +42,12 @@ def transactions_to_fact(
     spine: tuple[dt.date, dt.date] = (SPINE_START, SPINE_END),
 ) -> DataFrame:
     """Fact rows for staged transactions (full build or a delta)."""
-    keyed = currency_key_of(
-        stg_transactions.withColumn("__usd", F.lit(REPORTING_CURRENCY)), "__usd", "__usd_key", currency_codes
-    ).select(
+    # One code for all rows: its key is a scalar subquery on the seed, not a join.
+    reporting = currency_codes.where(F.col("currency_code") == REPORTING_CURRENCY).agg(F.max(surrogate_key("currency_code")))
+    keyed = stg_transactions.select(
         surrogate_key("trans_num").alias("transaction_key"),
         date_key_lookup("transaction_date", *spine).alias("date_key"),
-        F.col("__usd_key").alias("currency_key"),
+        F.coalesce(reporting.scalar(), F.lit(UNKNOWN_KEY)).alias("currency_key"),
         natural_key_lookup("card_number").alias("customer_key"),
         natural_key_lookup("merchant_name").alias("merchant_key"),
         "trans_num",
