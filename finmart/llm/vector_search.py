@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 QUERY_BLOCK = 2048
+# Queries that a task scores at a time, to bound its score tables.
+QUERIES_AT_ONCE = 256
 GROUPS = 4
 SCALE = 256
 
@@ -69,14 +71,15 @@ def _search(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) ->
             rows, values = _integers(batch["embedding"], width)
             vec_ids = batch["vec_id"].to_numpy()[rows]
             found = []
-            partials = _partials(values, matrix)
-            total = sum(partials)
-            for q, query in enumerate(query_ids):
-                lists = [np.argpartition(-p[:, q], k)[: k + 1] if len(rows) > k + 1 else np.arange(len(rows)) for p in partials]
-                top = np.unique(np.concatenate(lists))
-                top = top[vec_ids[top] != query]
-                best = top[_best(vec_ids[top], total[top, q], k)]
-                found.append((np.full(len(best), query), vec_ids[best], total[best, q]))
+            for a in range(0, len(query_ids), QUERIES_AT_ONCE):
+                partials = _partials(values, matrix[a : a + QUERIES_AT_ONCE])
+                total = sum(partials)
+                for q, query in enumerate(query_ids[a : a + QUERIES_AT_ONCE]):
+                    lists = [np.argpartition(-p[:, q], k)[: k + 1] if len(rows) > k + 1 else np.arange(len(rows)) for p in partials]
+                    top = np.unique(np.concatenate(lists))
+                    top = top[vec_ids[top] != query]
+                    best = top[_best(vec_ids[top], total[top, q], k)]
+                    found.append((np.full(len(best), query), vec_ids[best], total[best, q]))
             yield _table(found)
 
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -89,18 +92,20 @@ def _search(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) ->
         for batch in batches:
             rows, values = _integers(batch["embedding"], width)
             vec_ids = batch["vec_id"].to_numpy()[rows]
-            partials = _partials(values, matrix)
-            enough = np.zeros((len(rows), len(query_ids)), dtype=bool)
-            for p in partials:
-                enough |= p >= cutoff / len(partials)
-            row, query = np.nonzero(enough)
-            score = sum(p[row, query] for p in partials)
-            keep = (score >= cutoff[query]) & (vec_ids[row] != query_ids[query])
-            row, query, score = row[keep], query[keep], score[keep]
-            order = np.lexsort((vec_ids[row], -score, query))
-            row, query, score = row[order], query[order], score[order]
-            first = np.arange(len(query)) - np.searchsorted(query, query) < k
-            yield _table([(query_ids[query[first]], vec_ids[row[first]], score[first])])
+            for a in range(0, len(query_ids), QUERIES_AT_ONCE):
+                part, least = query_ids[a : a + QUERIES_AT_ONCE], cutoff[a : a + QUERIES_AT_ONCE]
+                partials = _partials(values, matrix[a : a + QUERIES_AT_ONCE])
+                enough = np.zeros((len(rows), len(part)), dtype=bool)
+                for p in partials:
+                    enough |= p >= least / len(partials)
+                row, query = np.nonzero(enough)
+                score = sum(p[row, query] for p in partials)
+                keep = (score >= least[query]) & (vec_ids[row] != part[query])
+                row, query, score = row[keep], query[keep], score[keep]
+                order = np.lexsort((vec_ids[row], -score, query))
+                row, query, score = row[order], query[order], score[order]
+                first = np.arange(len(query)) - np.searchsorted(query, query) < k
+                yield _table([(part[query[first]], vec_ids[row[first]], score[first])])
 
     return vectors.mapInArrow(resolve, _SCHEMA).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
 
