@@ -10,6 +10,7 @@ time, and a stored fingerprint tells keys that aren't there.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -23,6 +24,9 @@ from finmart.llm.batches import mapped
 from finmart.llm.words import mix, word_chunks
 
 SEGMENT_TOKENS = 1 << 20
+# Words that an encoder remembers before it starts anew, and words it encodes at a time.
+KNOWN_WORDS = 1 << 19
+WORDS_AT_ONCE = 1 << 13
 _SCHEMA = (
     "shard int, segment int, first_key long, last_key long, start long, n_tokens long, id_bytes int,"
     " keys binary, ends binary, levels binary, slots binary, fingerprints binary, payload binary"
@@ -93,13 +97,17 @@ class WordEncoder:
     """Ids of many texts by a tokenizer that never joins text over white space.
 
     Each distinct word is encoded once and kept by its hash, so frequent words
-    cost a table lookup.
+    cost a table lookup. The table has a bounded size: a full one is emptied.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._forget()
+
+    def _forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
         self.at = np.zeros(0, np.int64)
         self.length = np.zeros(0, np.int64)
@@ -107,10 +115,13 @@ class WordEncoder:
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Add distinct new words, in the order of their hashes."""
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ids = []
+        for a in range(0, len(words), WORDS_AT_ONCE):
+            encoded = self.tokenizer.encode_batch_fast(words[a : a + WORDS_AT_ONCE], add_special_tokens=False)
+            ids += [np.array(e.ids, np.uint32) for e in encoded]
         length = np.array([len(x) for x in ids], np.int64)
         at = len(self.ids) + np.cumsum(length) - length
-        self.ids = np.concatenate([self.ids, np.array([i for x in ids for i in x], np.uint32)])
+        self.ids = np.concatenate([self.ids, *ids])
         place = np.searchsorted(self.known, hashes)
         self.known = np.insert(self.known, place, hashes)
         self.at = np.insert(self.at, place, at)
@@ -118,7 +129,9 @@ class WordEncoder:
 
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids, number of ids of each text) for runs of texts."""
-        for _, _, words in word_chunks(column, 1 << 21, fold_case=False):
+        for _, _, words in word_chunks(column, fold_case=False):
+            if len(self.known) > KNOWN_WORDS:
+                self._forget()
             distinct, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
             place = np.searchsorted(self.known, distinct)
             new = np.ones(len(distinct), dtype=bool)
