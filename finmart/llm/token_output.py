@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from finmart.llm.words import mix, word_chunks
 
 SEGMENT_TOKENS = 1 << 20
 # Words that an encoder remembers before it starts anew, and words it encodes at a time.
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 20
 WORDS_AT_ONCE = 1 << 13
 _SCHEMA = (
     "shard int, segment int, first_key long, last_key long, start long, n_tokens long, id_bytes int,"
@@ -115,13 +116,16 @@ class WordEncoder:
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Add distinct new words, in the order of their hashes."""
-        ids = []
+        lengths: list[int] = []
+        found = [self.ids]
         for a in range(0, len(words), WORDS_AT_ONCE):
             encoded = self.tokenizer.encode_batch_fast(words[a : a + WORDS_AT_ONCE], add_special_tokens=False)
-            ids += [np.array(e.ids, np.uint32) for e in encoded]
-        length = np.array([len(x) for x in ids], np.int64)
+            ids = [e.ids for e in encoded]
+            lengths += map(len, ids)
+            found.append(np.fromiter(chain.from_iterable(ids), np.uint32))
+        length = np.array(lengths, np.int64)
         at = len(self.ids) + np.cumsum(length) - length
-        self.ids = np.concatenate([self.ids, *ids])
+        self.ids = np.concatenate(found)
         place = np.searchsorted(self.known, hashes)
         self.known = np.insert(self.known, place, hashes)
         self.at = np.insert(self.at, place, at)
@@ -157,10 +161,13 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, end_id: i
     under the smallest long. Other columns are ignored; an empty table gives
     an empty folder. A document longer than a segment has a segment of its own.
     """
-    content = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
+    # A worker keeps its copy of this over its tasks, and with it the encoder and the words that it knows.
+    kept = documents.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer_json})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(content.value)
+        if "encoder" not in kept.value:
+            kept.value["encoder"] = WordEncoder(kept.value["tokenizer"])
+        encoder = kept.value["encoder"]
         id_bytes = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         shard = TaskContext.get().partitionId()
         keys: list[np.ndarray] = []
