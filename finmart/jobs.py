@@ -19,8 +19,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from finmart.operators import incremental
-from finmart.plans import analytics, checks, cost, history, incremental_facts, ingest, reports
-from finmart.plans import pipeline
+from finmart.plans import analytics, calendar_reports, checks, cost, history, incremental_facts, ingest
+from finmart.plans import merchant_risk, pipeline, reports, restatements
 from finmart.plans import quality_suite as quality_suite_plan
 from finmart.plans.warehouse import Warehouse
 from finmart.schemas import RAW_TRANSACTIONS, names
@@ -483,3 +483,38 @@ def fraud_classifier(spark: SparkSession, root: str) -> DataFrame:
 def card_spend_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per card and month: spend, transactions, distinct merchants and the top merchant's share of spend."""
     return analytics.card_spend_profile(Warehouse(spark, root).stg_transactions)
+
+
+# investigations -----------------------------------------------------------------
+def monthly_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's transaction count and amount as known on every load date."""
+    return restatements.monthly_restatements(Warehouse(spark, root).raw("card_txns"))
+
+
+def merchant_fraud_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants ranked by monthly fraud rate within their category."""
+    w = Warehouse(spark, root)
+    return merchant_risk.merchant_fraud_ranking(w.fact_transactions, w.dim_merchants)
+
+
+def common_purchase_points(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants where cards were used in the 30 days before their first fraud."""
+    return merchant_risk.common_purchase_points(Warehouse(spark, root).stg_transactions)
+
+
+def card_activity_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Card activity and fraud per year and weekday."""
+    w = Warehouse(spark, root)
+    return calendar_reports.card_activity_by_weekday(w.fact_transactions, w.dim_dates)
+
+
+def trading_calendar_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Missing trading days per ticker, told apart from market holidays."""
+    w = Warehouse(spark, root)
+    return calendar_reports.trading_calendar_gaps(w.fact_daily_prices, w.dim_securities)
+
+
+def query_cost_chargeback(spark: SparkSession, root: str) -> DataFrame:
+    """Metered credits charged to the users whose queries ran."""
+    w = Warehouse(spark, root)
+    return cost.query_cost_chargeback(w.raw("wh_metering"), w.raw("query_log"))

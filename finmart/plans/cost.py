@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.functions.calendar import timestamp_literal
+from finmart.streaming.time import ntz_to_instant
 
 DEFAULT_PRICE_PER_CREDIT = Decimal("3.00")
 DEFAULT_BUDGET = Decimal("400.00")
@@ -96,3 +97,56 @@ def slowest_queries(history: DataFrame, as_of: dt.datetime = DEFAULT_SLOW_QUERY_
         "credits_used_cloud_services",
         "start_time",
     )
+
+
+HOUR = 3_600_000_000  # microseconds
+
+
+def _by_hour(df: DataFrame, *keep: str) -> DataFrame:
+    """One row per clock hour that ``[start_time, end_time)`` touches, with its part of that hour in microseconds."""
+    spans = df.select(
+        *keep,
+        F.unix_micros(ntz_to_instant(F.col("start_time"))).alias("__from"),
+        F.unix_micros(ntz_to_instant(F.col("end_time"))).alias("__to"),
+    ).where("__to > __from")
+    hours = F.sequence(F.floor(F.col("__from") / HOUR), F.floor((F.col("__to") - 1) / HOUR))
+    hour = F.col("__hour")
+    return spans.withColumn("__hour", F.explode(hours)).select(
+        *keep,
+        "__hour",
+        F.greatest("__from", hour * HOUR).alias("__from"),
+        F.least("__to", (hour + 1) * HOUR).alias("__to"),
+    )
+
+
+def query_cost_chargeback(
+    metering: DataFrame, history: DataFrame, price: Decimal = DEFAULT_PRICE_PER_CREDIT
+) -> DataFrame:
+    """Metered credits per month, pool and user, shared by the running time of the users' queries.
+
+    Intervals and queries meet on pool and clock hour, so only those of the same
+    hour are compared, and a long query is spread over its hours. Credits of an
+    interval in which nothing ran go to a NULL user."""
+    interval = ["warehouse_name", "start_time", "end_time"]
+    metered = metering.groupBy(*interval).agg(F.sum("credits_used").cast("double").alias("credits"))
+    slots = _by_hour(metered, *interval)
+    queries = _by_hour(history, "warehouse_name", "user_name").select(
+        "warehouse_name", "user_name", "__hour", F.col("__from").alias("__q_from"), F.col("__to").alias("__q_to")
+    )
+    overlap = F.least("__to", "__q_to") - F.greatest("__from", "__q_from")
+    running = (
+        slots.join(queries, ["warehouse_name", "__hour"])
+        .withColumn("ran", overlap)
+        .where("ran > 0")
+        .groupBy(*interval, "user_name")
+        .agg(F.sum("ran").alias("ran"))
+    )
+    share = F.col("ran") / F.sum("ran").over(Window.partitionBy(*interval))
+    charged = metered.join(running.withColumn("share", share), interval, "left")
+    credits = F.sum(F.col("credits") * F.coalesce("share", F.lit(1.0)))
+    return charged.groupBy(
+        F.trunc("start_time", "month").alias("usage_month"), "warehouse_name", "user_name"
+    ).agg(
+        F.coalesce(credits, F.lit(0.0)).alias("credits_used"),
+        (F.coalesce(credits, F.lit(0.0)) * float(price)).alias("estimated_cost_usd"),
+    )
