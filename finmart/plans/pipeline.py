@@ -2,7 +2,8 @@
 
 Loads run first and any load error stops the run before transformation.
 Data-test failures are collected and reported after every table and the
-summary are written; reconciliation failures are warnings only. Re-running
+summary are written; reconciliation failures are warnings only. When a model
+fails, the run still counts its tables and writes the summary, then raises. Re-running
 with no new input rewrites identical tables.
 """
 
@@ -10,7 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +24,20 @@ from finmart.storage import TableStore
 
 COMPLETED = "COMPLETED"
 COMPLETED_WITH_WARNINGS = "COMPLETED WITH WARNINGS"
+FAILED = "FAILED"
 SUMMARY_TABLE = "run_summary"
 TEST_RESULTS_TABLE = "test_results"
 RECONCILE_TABLE = "reconcile_results"
 
 
+COUNTED_TABLES = [
+    "raw_transactions", "raw_prices", "raw_rates",
+    "stg_transactions", "stg_market_prices", "stg_exchange_rates",
+    "dim_dates", "dim_currencies", "dim_customers", "dim_merchants", "dim_securities",
+    "fact_transactions", "fact_daily_prices", "fact_exchange_rates",
+]
+
+
 @dataclass
 class DailyRunResult:
     summary: DataFrame
@@ -37,6 +50,32 @@ class DailyRunResult:
         quality_suite.raise_for_failures(self.tests)
 
 
+def _build_models(
+    spark: SparkSession, store: TableStore, currency_codes: DataFrame, run_ts: dt.datetime, as_of: dt.date
+) -> None:
+    """Write staging, customer history, dimensions and facts from the stored raw tables."""
+    # Staging is written once; everything downstream reads the written rows.
+    stg_txn = store.write("stg_transactions", staging.stage_transactions(store.read(ingest.RAW_TRANSACTIONS_TABLE)))
+    stg_prices = store.write("stg_market_prices", staging.stage_market_prices(store.read(ingest.RAW_PRICES_TABLE)))
+    stg_rates = store.write("stg_exchange_rates", staging.stage_exchange_rates(store.read(ingest.RAW_RATES_TABLE)))
+
+    history.snapshot_run(store, stg_txn, run_ts)
+
+    dims = {
+        "dim_dates": dimensions.dim_dates(spark),
+        "dim_currencies": dimensions.dim_currencies(spark, currency_codes),
+        "dim_customers": dimensions.dim_customers(spark, stg_txn, as_of),
+        "dim_merchants": dimensions.dim_merchants(spark, stg_txn),
+        "dim_securities": dimensions.dim_securities(spark, stg_prices),
+    }
+    for name, df in dims.items():
+        store.write(name, df)
+
+    incremental_facts.transactions_run(spark, store, store.read(ingest.RAW_TRANSACTIONS_TABLE), currency_codes)
+    incremental_facts.prices_run_staged(spark, store, stg_prices, currency_codes)
+    incremental_facts.rates_run(spark, store, store.read(ingest.RAW_RATES_TABLE), currency_codes)
+
+
 def daily_full_run(
     spark: SparkSession,
     store: TableStore,
@@ -50,61 +89,40 @@ def daily_full_run(
     fail_on_test_failure: bool = True,
 ) -> DailyRunResult:
     # 1. loads -----------------------------------------------------------------
-    raw_txn = ingest.reload_transactions(store, landed_lines, run_ts).table
-    raw_prices, price_status = ingest.ingest_prices(store, price_bars)
+    ingest.reload_transactions(store, landed_lines, run_ts)
+    _, price_status = ingest.ingest_prices(store, price_bars)
     if not store.exists(ingest.RAW_RATES_TABLE):
         if initial_rates is None:
             raise ValueError("the raw rate table does not exist; pass initial_rates")
         store.write(ingest.RAW_RATES_TABLE, initial_rates)
-    raw_rates, rate_status = ingest.ingest_rates(store, payloads)
-
-    # 2. staging, written once; everything downstream reads the written rows --
-    stg_txn = store.write("stg_transactions", staging.stage_transactions(raw_txn))
-    stg_prices = store.write("stg_market_prices", staging.stage_market_prices(raw_prices))
-    stg_rates = store.write("stg_exchange_rates", staging.stage_exchange_rates(raw_rates))
-
-    # 3. history --------------------------------------------------------------------
-    snapshots = history.snapshot_run(store, stg_txn, run_ts)
-
-    # 4. dimensions -------------------------------------------------------------------
-    dims = {
-        "dim_dates": dimensions.dim_dates(spark),
-        "dim_currencies": dimensions.dim_currencies(spark, currency_codes),
-        "dim_customers": dimensions.dim_customers(spark, stg_txn, as_of),
-        "dim_merchants": dimensions.dim_merchants(spark, stg_txn),
-        "dim_securities": dimensions.dim_securities(spark, stg_prices),
-    }
-    written = {name: store.write(name, df) for name, df in dims.items()}
-
-    # 5. incremental facts --------------------------------------------------------------
-    fact_txn = incremental_facts.transactions_run(spark, store, raw_txn, currency_codes)
-    fact_prices = incremental_facts.prices_run_staged(spark, store, stg_prices, currency_codes)
-    fact_rates = incremental_facts.rates_run(spark, store, raw_rates, currency_codes)
-
-    # 6. tests, reconciliation, summary -------------------------------------------------
-    tables = {
-        "raw_transactions": lambda: raw_txn,
-        "raw_prices": lambda: raw_prices,
-        "raw_rates": lambda: raw_rates,
-        "stg_transactions": lambda: stg_txn,
-        "stg_market_prices": lambda: stg_prices,
-        "stg_exchange_rates": lambda: stg_rates,
-        **{name: (lambda df=df: df) for name, df in written.items()},
-        "fact_transactions": lambda: fact_txn,
-        "fact_daily_prices": lambda: fact_prices,
-        "fact_exchange_rates": lambda: fact_rates,
-    }
-    suite_tables = {**tables, "currency_codes": lambda: currency_codes, "snap_customers": lambda: snapshots}
-    tests = store.write(TEST_RESULTS_TABLE, quality_suite.run_suite(suite_tables, persist=False))
+    _, rate_status = ingest.ingest_rates(store, payloads)
+
+    # 2. models; an error is raised only after the counts and the summary are written
+    error = None
+    try:
+        _build_models(spark, store, currency_codes, run_ts, as_of)
+    except (PySparkException, Py4JJavaError) as e:
+        error = e
+
+    # 3. tests, reconciliation, summary -------------------------------------------------
+    tables = {name: partial(store.read, name) for name in COUNTED_TABLES}
+    if error is None:
+        suite_tables = {
+            **tables,
+            "currency_codes": lambda: currency_codes,
+            "snap_customers": partial(store.read, history.SNAP_CUSTOMERS_TABLE),
+        }
+        tests = store.write(TEST_RESULTS_TABLE, quality_suite.run_suite(suite_tables, persist=False))
     counts = checks.layer_row_counts(spark, tables)
     recon = store.write(RECONCILE_TABLE, checks.reconcile_counts(spark, counts))
     warned = recon.agg(F.max(F.when(~F.col("passed"), 1).otherwise(0)).alias("w"))
+    ended = F.when(F.col("w") == 1, F.lit(COMPLETED_WITH_WARNINGS)).otherwise(F.lit(COMPLETED))
     summary = attach_one_row(counts, warned).select(
-        "table_name",
-        "row_count",
-        F.when(F.col("w") == 1, F.lit(COMPLETED_WITH_WARNINGS)).otherwise(F.lit(COMPLETED)).alias("run_status"),
+        "table_name", "row_count", (ended if error is None else F.lit(FAILED)).alias("run_status")
     )
     summary = store.write(SUMMARY_TABLE, summary)
+    if error is not None:
+        raise error
     result = DailyRunResult(summary, tests, recon, price_status, rate_status)
     if fail_on_test_failure:
         result.raise_for_failures()

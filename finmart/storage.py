@@ -56,6 +56,11 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self._latest_complete(name) is not None
 
+    def has_folder(self, name: str) -> bool:
+        """Whether anything was written under ``name``, complete or not."""
+        fs, hpath, _ = self._fs_and_path(f"{self.root}/{name}")
+        return fs.exists(hpath)
+
     def path(self, name: str) -> str | None:
         v = self._latest_complete(name)
         return None if v is None else f"{self.root}/{name}/v{v:06d}"
