@@ -1,10 +1,10 @@
 """Finding benchmark items in training texts, edited copies included.
 
-Every item is known by its rarest word n-grams (seeds), counted over the whole
-corpus. Where a text holds a seed, the words around it are aligned with the
-item by the Smith-Waterman algorithm, so changed, dropped and added words lower
-the score but don't hide the copy; case and punctuation don't count. Frequent phrases that an item shares with
-ordinary text seed nothing.
+Every item is known by all its word n-grams (seeds). Where a text holds a seed,
+the words around it are aligned with the item by the Smith-Waterman algorithm,
+so changed, dropped and added words lower the score but don't hide the copy;
+case and punctuation don't count. Where a text shares only a frequent phrase with
+an item, too few of the item's words lie around it, and no alignment is needed.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ from finmart.llm.batches import mapped
 from finmart.llm.words import gram_hashes, plain_word_chunks
 
 SEED_WORDS = 3
-SEEDS_PER_ITEM = 32
 LEAST_SCORE = 0.5
 # An item longer than a block has a block of its own.
 ITEM_BLOCK_BYTES = 8 << 20
+# Windows are aligned so many words at a time; a longer window is aligned alone.
+WINDOW_WORDS = 1 << 20
 
 
 class _Items:
@@ -39,18 +40,6 @@ class _Items:
         inside = words.text[: len(grams)] == words.text[len(words.text) - len(grams) :]
         self.gram, self.item = grams[inside], words.text[: len(grams)][inside]
         self.place = start[inside] - self.first[self.item]
-        self.distinct = np.unique(self.gram)
-
-
-def _gram_counts(items, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    distinct = items.value
-    total = np.zeros(len(distinct), np.int64)
-    for batch in batches:
-        for _, _, words in plain_word_chunks(batch["text"]):
-            at, hit = _among(distinct, gram_hashes(words.hash, SEED_WORDS))
-            total += np.bincount(at[hit], minlength=len(distinct))
-    there = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(there.astype(np.int32)), pa.array(total[there])], names=["gram", "times"])
 
 
 def _among(distinct: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,13 +57,14 @@ def _among(distinct: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndar
     return at, hit
 
 
-def _rarest(items: _Items, times: np.ndarray) -> np.ndarray:
-    """Which of the items' grams are seeds: each item's rarest, earlier ones first among equals."""
-    often = times[np.searchsorted(items.distinct, items.gram)]
-    order = np.lexsort((items.place, often, items.item))
-    item = items.item[order]
-    rank = np.arange(len(order)) - np.searchsorted(item, item)
-    return order[rank < SEEDS_PER_ITEM]
+def _shared(item: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """How many of an item's words each row of windows holds anywhere: no alignment scores more."""
+    distinct, times = np.unique(item, return_counts=True)
+    at = np.minimum(np.searchsorted(distinct, windows), len(distinct) - 1)
+    row, column = np.nonzero(distinct[at] == windows)
+    there = np.zeros((len(windows), len(distinct)), dtype=bool)
+    there[row, at[row, column]] = True
+    return there @ times
 
 
 def align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -131,15 +121,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least_score: float
 
 
 def _copies(documents: DataFrame, items: _Items, least_score: float, schema: str) -> DataFrame:
-    context = documents.sparkSession.sparkContext
-    distinct = context.broadcast(items.distinct)
-    counted = documents.select("text").transform(mapped, lambda batches: _gram_counts(distinct, batches), "gram int, times long")
-    times = np.zeros(len(items.distinct), np.int64)
-    for gram, n in counted.groupBy("gram").sum("times").collect():
-        times[gram] = n
-    seeds = _rarest(items, times)
-    order = seeds[np.argsort(items.gram[seeds], kind="stable")]
-    model = context.broadcast((items.gram[order], items.item[order], items.place[order], items.hash, items.first, items.ids))
+    order = np.argsort(items.gram, kind="stable")
+    model = documents.sparkSession.sparkContext.broadcast((items.gram[order], items.item[order], items.place[order], items.hash, items.first, items.ids))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram, item_of, place, item_words, item_first, item_ids = model.value
@@ -160,27 +143,35 @@ def _copies(documents: DataFrame, items: _Items, least_score: float, schema: str
                 begin = np.repeat(where, many) - place[entry]
                 # Hits near each other share a window of the item's length and half as much on either side.
                 slot = (begin - words.first[text]) // np.maximum(length // 2, 1)
-                for i in np.unique(item):
-                    mine = item == i
-                    m = int(length[mine][0])
+                by_item = np.argsort(item, kind="stable")
+                for mine in np.split(by_item, np.flatnonzero(np.diff(item[by_item])) + 1) if len(item) else []:
+                    i, m = item[mine[0]], int(length[mine[0]])
                     spots = np.unique(np.stack([text[mine], slot[mine]], axis=1), axis=0)
-                    low = words.first[spots[:, 0]] + spots[:, 1] * max(m // 2, 1) - m // 2
-                    places = low[:, None] + np.arange(2 * m + m // 2 + 2)
-                    inside = (places >= words.first[spots[:, 0]][:, None]) & (places < words.first[spots[:, 0] + 1][:, None])
-                    windows = np.where(inside, words.hash[np.clip(places, 0, len(words.hash) - 1)], np.uint64(0))
-                    score, start, end = align(item_words[item_first[i] : item_first[i + 1]], windows)
-                    good = np.flatnonzero(score >= least_score * m)
-                    if len(good):
-                        offset = (low - words.first[spots[:, 0]])[good]
-                        yield pa.RecordBatch.from_arrays(
-                            [
-                                batch["doc_id"].take(pa.array(row + spots[good, 0])),
-                                pa.array(np.full(len(good), item_ids[i])),
-                                pa.array(score[good] / m),
-                                pa.array((offset + start[good]).astype(np.int32)),
-                                pa.array((offset + end[good]).astype(np.int32)),
-                            ],
-                            names=["doc_id", "item_id", "score", "start_word", "end_word"],
-                        )
+                    width = 2 * m + m // 2 + 2
+                    item_hash = item_words[item_first[i] : item_first[i + 1]]
+                    some = max(1, WINDOW_WORDS // width)
+                    for part in (spots[a : a + some] for a in range(0, len(spots), some)):
+                        low = words.first[part[:, 0]] + part[:, 1] * max(m // 2, 1) - m // 2
+                        places = low[:, None] + np.arange(width)
+                        inside = (places >= words.first[part[:, 0]][:, None]) & (places < words.first[part[:, 0] + 1][:, None])
+                        windows = np.where(inside, words.hash[np.clip(places, 0, len(words.hash) - 1)], np.uint64(0))
+                        near = np.flatnonzero(_shared(item_hash, windows) >= least_score * m)
+                        if not len(near):
+                            continue
+                        score, start, end = align(item_hash, windows[near])
+                        good = np.flatnonzero(score >= least_score * m)
+                        if len(good):
+                            found = near[good]
+                            offset = low[found] - words.first[part[found, 0]]
+                            yield pa.RecordBatch.from_arrays(
+                                [
+                                    batch["doc_id"].take(pa.array(row + part[found, 0])),
+                                    pa.array(np.full(len(good), item_ids[i])),
+                                    pa.array(score[good] / m),
+                                    pa.array((offset + start[good]).astype(np.int32)),
+                                    pa.array((offset + end[good]).astype(np.int32)),
+                                ],
+                                names=["doc_id", "item_id", "score", "start_word", "end_word"],
+                            )
 
     return documents.transform(mapped, search, schema)

@@ -101,6 +101,17 @@ def test_benchmark_copies_are_found_despite_edits(spark, documents, texts):
     assert got[8].score == 1.0 and set(got) == {900, *range(8, 15)}
 
 
+def test_benchmark_copies_with_few_intact_phrases(spark):
+    long, half = [f"a{i}" for i in range(59)], [f"b{i}" for i in range(100)]
+    changed = [f"x{i}" if i % 5 == 3 and i < 55 else w for i, w in enumerate(long)]
+    benchmark = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(half))], "item_id long, text string")
+    texts = [" ".join(changed), " ".join(half[:60]), "only a0 a1 a2 of it", " ".join(long)]
+    for some in (texts[:3], texts):
+        documents = spark.createDataFrame(list(enumerate(some)), "doc_id long, text string")
+        got = {(r.doc_id, r.item_id): r.score for r in contaminated(documents, benchmark).collect()}
+        assert got == {(0, 1): 37 / 59, (1, 2): 0.6} | ({(3, 1): 1.0} if len(some) == 4 else {})
+
+
 def test_class_model_base_score_and_totals(documents, texts):
     train = documents.where("doc_id % 3 <> 0")
     tokens = {i: [*words(t), None] for i, t in enumerate(texts)}
