@@ -1,11 +1,13 @@
 """Scoring texts with a class-based bigram model (Brown clustering).
 
-Words are put into classes by the exchange algorithm; a word's probability is
-that of its class after the class of the word before, times the word's share of
-its class. Counts cover the whole training corpus. The most frequent word of
-each of a fixed number of hash slots (the head) is known to every task; all
-other words, seen or not, form one more class, and their exact counts are
-joined in. Probabilities add up to 1 over all words seen and one unseen word.
+Every word of the training corpus has a class; a word's probability is that of
+its class after the class of the word before, times the word's share of its
+class. The exchange algorithm starts with the most frequent words, then sweeps
+over the whole vocabulary move each word to the class that makes the text
+likeliest. The most frequent word of each of a fixed number of hash slots (the
+head) is known to every task; the classes and counts of all others (the tail) are
+a stored table that is joined in. Which words are in the head changes the speed, not the scores.
+Probabilities add up to 1 over all words seen and one unseen word.
 """
 
 from __future__ import annotations
@@ -23,25 +25,34 @@ from finmart.llm.stored import stored
 from finmart.llm.words import Words, word_chunks
 
 SLOTS = 1 << 19
-CLUSTERED = 1024  # words that the exchange algorithm moves one by one
+CLUSTERED = 1024  # words that the exchange algorithm moves one by one before the sweeps over all words
 CLASSES = 16
-RARE = CLASSES  # the class of all words outside the head
+NO_CLASS = CLASSES  # of words not placed yet, and of unseen words
+SWEEPS = 2
 CLASS_WEIGHT = 0.95  # the rest goes to the words' plain frequencies
 END = np.uint64(1)  # stands for the end of a text, as a word
-_SIDE = 32  # of the table of class pairs
+_CONTEXTS = 2 * CLASSES  # classes before a word, then classes after it
 
 
 def _with_ends(words: Words) -> np.ndarray:
     return np.insert(words.hash, words.first[1:], END)
 
 
-def _slots(tokens: np.ndarray) -> np.ndarray:
-    return (tokens & np.uint64(SLOTS - 1)).astype(np.int64)
+def _slots(head: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The slot of each token, -1 outside the head."""
+    slot = (tokens & np.uint64(len(head) - 1)).astype(np.int64)
+    return np.where(head[slot] == tokens, slot, -1)
+
+
+def _pairs(head: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(word before, its slot, word, its slot) for every token; each run of texts follows the end of another text."""
+    tokens = _with_ends(words)
+    slot = _slots(head, tokens)
+    return _before(tokens, END), _before(slot, _slots(head, np.array([END]))[0]), tokens, slot
 
 
 def _before(values: np.ndarray, first: int) -> np.ndarray:
-    """The value before each one; each run of texts follows the end of another text."""
-    return np.concatenate([[first], values[:-1]])
+    return np.concatenate([np.array([first], values.dtype), values[:-1]])
 
 
 def count_words(training: DataFrame) -> DataFrame:
@@ -105,51 +116,153 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 20
     return of
 
 
-def _head_classes(training: DataFrame, head: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """A class for each slot's word: by exchange for the most frequent words, by the classes that they follow for the others."""
-    context = training.sparkSession.sparkContext
-    top = np.argsort(-times, kind="stable")[:CLUSTERED]
-    top = top[times[top] > 0]
-    number = np.full(SLOTS, CLUSTERED, np.int64)
-    number[top] = np.arange(len(top))
-    known = context.broadcast((head, number))
+def _first_classes(training: DataFrame, vocabulary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent words, sorted, and their classes by exchange."""
+    rows = vocabulary.orderBy(F.desc("times"), "word").limit(CLUSTERED).select("word").collect()
+    top = np.sort(np.array([r.word for r in rows], np.int64).view(np.uint64))
+    known = training.sparkSession.sparkContext.broadcast(top)
 
     def word_pairs(batch: pa.RecordBatch, table: np.ndarray) -> None:
-        head, number = known.value
+        top = known.value
         for _, _, words in word_chunks(batch["text"]):
             tokens = _with_ends(words)
-            slot = _slots(tokens)
-            word = np.where(head[slot] == tokens, number[slot], CLUSTERED)
+            at = np.minimum(np.searchsorted(top, tokens), len(top) - 1)
+            word = np.where(top[at] == tokens, at, CLUSTERED)
             last = _before(word, CLUSTERED)
             both = (word < CLUSTERED) & (last < CLUSTERED)
             np.add.at(table, last[both] * CLUSTERED + word[both], np.uint32(1))
 
-    pairs = summed_table(training.select("text"), word_pairs, CLUSTERED * CLUSTERED).reshape(CLUSTERED, CLUSTERED)[: len(top), : len(top)].astype(float)
-    of_top = exchange_classes(pairs)
-    classes = np.full(SLOTS, RARE, np.int64)
-    classes[top] = of_top
-    grouped = context.broadcast((head, classes))
+    pairs = summed_table(training.select("text"), word_pairs, CLUSTERED * CLUSTERED).reshape(CLUSTERED, CLUSTERED)
+    return top, exchange_classes(pairs[: len(top), : len(top)].astype(float))
+
 
-    def followed(batch: pa.RecordBatch, table: np.ndarray) -> None:
-        head, classes = grouped.value
+def _tail_pairs(training: DataFrame, head: np.ndarray) -> DataFrame:
+    """A row for each tail word beside another word: (tail, side, slot, other).
+
+    side is 0 when the other word comes before and 1 when it comes after; it is
+    given by its slot or, when it is a tail word too, by ``other``.
+    """
+    known = training.sparkSession.sparkContext.broadcast(head)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, words in word_chunks(batch["text"]):
+                last, last_slot, word, slot = _pairs(known.value, words)
+                for side, tail, tail_slot, other, other_slot in ((0, word, slot, last, last_slot), (1, last, last_slot, word, slot)):
+                    at = np.flatnonzero(tail_slot < 0)
+                    columns = [
+                        pa.array(tail[at].view(np.int64)),
+                        pa.array(np.full(len(at), side, np.int32)),
+                        pa.array(other_slot[at].astype(np.int32)),
+                        pa.array(other[at].view(np.int64), mask=other_slot[at] >= 0),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, names=["tail", "side", "slot", "other"])
+
+    return stored(training.select("text").transform(mapped, pairs, "tail long, side int, slot int, other long"), "tail-pairs")
+
+
+def _head_contexts(training: DataFrame, pairs: DataFrame, head: np.ndarray, classes: np.ndarray, tail: DataFrame) -> np.ndarray:
+    """How often each class stands before and after each head word."""
+    known = training.sparkSession.sparkContext.broadcast((head, classes))
+    size = len(head) * _CONTEXTS
+
+    def in_texts(batch: pa.RecordBatch, table: np.ndarray) -> None:
+        head, classes = known.value
         for _, _, words in word_chunks(batch["text"]):
-            tokens = _with_ends(words)
-            slot = _slots(tokens)
-            there = head[slot] == tokens
-            last = _before(np.where(there, classes[slot], RARE), RARE)
-            use = there & (last < RARE)
-            np.add.at(table, slot[use] * CLASSES + last[use], np.uint32(1))
-
-    follows = summed_table(training.select("text"), followed, SLOTS * CLASSES).reshape(SLOTS, CLASSES)
-    member = np.eye(CLASSES)[of_top]
-    together = member.T @ pairs @ member + 0.5
-    fit = np.log(together / together.sum(axis=1, keepdims=True) / (together.sum(axis=0) / together.sum()))
-    others = (times > 0) & (classes == RARE)
-    classes[others] = (follows[others] @ fit).argmax(axis=1)
-    return classes
-
-
-def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
+            _, last, _, word = _pairs(head, words)
+            both = (last >= 0) & (word >= 0)
+            last, word = last[both], word[both]
+            before, after = classes[last], classes[word]
+            np.add.at(table, (word * _CONTEXTS + before)[before < NO_CLASS], np.uint32(1))
+            np.add.at(table, (last * _CONTEXTS + CLASSES + after)[after < NO_CLASS], np.uint32(1))
+
+    def beside_tail(batch: pa.RecordBatch, table: np.ndarray) -> None:
+        np.add.at(table, batch["at"].to_numpy(), np.uint32(1))
+
+    placed = tail.where(F.col("class") < NO_CLASS).select(F.col("word").alias("tail"), "class")
+    at = F.col("slot").cast("long") * _CONTEXTS + (1 - F.col("side")) * CLASSES + F.col("class")
+    beside = pairs.where("slot >= 0").select("tail", "side", "slot").join(placed, "tail").select(at.alias("at"))
+    table = summed_table(training.select("text"), in_texts, size)
+    return summed_table(beside, beside_tail, size, table).reshape(len(head), _CONTEXTS)
+
+
+def _tail_contexts(pairs: DataFrame, classes: np.ndarray, tail: DataFrame) -> DataFrame:
+    """``tail`` with how often each class stands before and after each word, as n0, n1, ..."""
+    known = pairs.sparkSession.sparkContext.broadcast(classes)
+
+    def of_slot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = known.value[batch["slot"].to_numpy()]
+            code = np.where(found < NO_CLASS, batch["side"].to_numpy() * CLASSES + found, -1)
+            yield pa.RecordBatch.from_arrays([batch["tail"], pa.array(code.astype(np.int32))], names=["tail", "code"])
+
+    by_slot = pairs.where("slot >= 0").select("tail", "side", "slot").transform(mapped, of_slot, "tail long, code int")
+    placed = tail.where(F.col("class") < NO_CLASS).select(F.col("word").alias("other"), "class")
+    by_word = pairs.where("other IS NOT NULL").join(placed, "other").select("tail", (F.col("side") * CLASSES + F.col("class")).alias("code"))
+    counts = [F.count_if(F.col("code") == i).alias(f"n{i}") for i in range(_CONTEXTS)]
+    found = by_slot.union(by_word).withColumnRenamed("tail", "word").repartition("word").groupBy("word").agg(*counts)
+    return stored(tail.join(found, "word", "left").na.fill(0), "tail-contexts")
+
+
+def _moved(contexts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Tail words with the class that fits their contexts best."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = np.stack([batch[f"n{i}"].to_numpy() for i in range(_CONTEXTS)], axis=1)
+            best = (counts @ weights).argmax(axis=1).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch["word"], batch["times"], pa.array(best)], names=["word", "times", "class"])
+
+    return stored(contexts.transform(mapped, choose, "word long, times long, class int"), "tail-classes")
+
+
+def _outside(vocabulary: DataFrame, head: np.ndarray) -> DataFrame:
+    known = vocabulary.sparkSession.sparkContext.broadcast(head)
+
+    def outside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_slots(known.value, batch["word"].to_numpy().view(np.uint64)) < 0))
+
+    return vocabulary.select("word", "times").transform(mapped, outside, "word long, times long")
+
+
+def _all_classes(training: DataFrame, vocabulary: DataFrame, head: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, DataFrame, np.ndarray]:
+    """(class of each slot's word, tail words with times and class, counts of class pairs)."""
+    spark = training.sparkSession
+    top, of_top = _first_classes(training, vocabulary)
+    classes = np.full(len(head), NO_CLASS, np.int64)
+    slot = _slots(head, top)
+    classes[slot[slot >= 0]] = of_top[slot >= 0]
+    known = spark.createDataFrame(list(zip(top.view(np.int64).tolist(), of_top.tolist())), "word long, class int")
+    tail = _outside(vocabulary, head).join(F.broadcast(known), "word", "left")
+    tail = stored(tail.select("word", "times", F.coalesce("class", F.lit(NO_CLASS)).alias("class")), "tail-classes")
+    pairs = _tail_pairs(training, head)
+    best = None
+    for sweep in range(SWEEPS + 1):
+        of_head = _head_contexts(training, pairs, head, classes, tail)
+        of_tail = _tail_contexts(pairs, classes, tail)
+        together = np.zeros((CLASSES, CLASSES))
+        for c in range(CLASSES):
+            together[:, c] = of_head[:, :CLASSES].sum(axis=0, where=(classes == c)[:, None])
+        for c, *counts in of_tail.where(F.col("class") < NO_CLASS).groupBy("class").agg(*[F.sum(f"n{i}") for i in range(CLASSES)]).collect():
+            together[:, c] += counts
+        if sweep:
+            likelihood = _gain(together).sum() - _gain(together.sum(axis=0)).sum() - _gain(together.sum(axis=1)).sum()
+            if best and likelihood <= best[0]:
+                break
+            best = likelihood, classes, tail, together
+        if sweep < SWEEPS:
+            smooth = together + 0.5
+            fit = np.log(smooth / smooth.sum(axis=1, keepdims=True) / (smooth.sum(axis=0) / smooth.sum()))
+            weights = np.vstack([fit, fit.T])
+            classes = np.concatenate([(part @ weights).argmax(axis=1) for part in np.array_split(of_head, 16)])
+            classes[~there] = NO_CLASS
+            tail = _moved(of_tail, weights)
+        del of_head  # the next one is as large
+    return best[1:]
+
+
+def score_texts(documents: DataFrame, training: DataFrame, slots: int = SLOTS) -> DataFrame:
     """Score every whole text of ``documents`` (doc_id, text) with a model of the texts of ``training`` (text).
 
     Returns doc_id, n_tokens (words and one end), n_known (tokens seen in
@@ -158,84 +271,93 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     score (log10 probability under the class model) and perplexity. A null
     text is empty and has one token. Repeated rows are all scored. Without
     training texts, nothing is known and every token has probability 1.
+    ``slots``, a power of two from 4, bounds the words that every task knows.
     """
     context = documents.sparkSession.sparkContext
     vocabulary = stored(count_words(training), "vocabulary")
     distinct, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
-    slot = F.col("word").bitwiseAND(F.lit(SLOTS - 1))
+    slot = F.col("word").bitwiseAND(F.lit(slots - 1))
     chosen = vocabulary.groupBy(slot.alias("slot")).agg(F.max(F.struct("times", "word")).alias("w")).select("slot", "w.word", "w.times").toArrow()
-    head, times = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int64)
+    head, times = np.zeros(slots, np.uint64), np.zeros(slots, np.int64)
     at = chosen["slot"].to_numpy()
     head[at], times[at] = chosen["word"].to_numpy().view(np.uint64), chosen["times"].to_numpy()
-    classes = _head_classes(training, head, times)
-    grouped = context.broadcast((head, classes))
-
-    def class_pairs(batch: pa.RecordBatch, table: np.ndarray) -> None:
-        head, classes = grouped.value
-        for _, _, words in word_chunks(batch["text"]):
-            tokens = _with_ends(words)
-            slot = _slots(tokens)
-            cls = np.where(head[slot] == tokens, classes[slot], RARE)
-            table += np.bincount(_before(cls, _end_class(head, classes)) * _SIDE + cls, minlength=len(table)).astype(np.uint32)
-
-    pairs = summed_table(training.select("text"), class_pairs, _SIDE * _SIDE).reshape(_SIDE, _SIDE)[: RARE + 1, : RARE + 1].astype(float)
-    size = np.bincount(classes, times, RARE + 1)
-    size[RARE] = total - times.sum()
-    share = (size + 0.5) / (size + 0.5).sum()
-    follow = (pairs + share) / (pairs.sum(axis=1, keepdims=True) + 1)
-    rare_words = size[RARE] + 0.5 * (distinct - int((times > 0).sum()) + 1)
     all_words = total + 0.5 * (distinct + 1)
-    model = context.broadcast((head, classes, times, CLASS_WEIGHT * follow, np.maximum(size, 1), rare_words, all_words))
+    unseen = 0.5 / all_words
+    if total:
+        classes, tail, together = _all_classes(training, vocabulary, head, times > 0)
+    else:
+        classes, tail, together = np.full(slots, NO_CLASS), vocabulary.withColumn("class", F.lit(NO_CLASS)), np.zeros((CLASSES, CLASSES))
+    size = np.bincount(classes, times, CLASSES + 1)[:CLASSES]
+    for c, n in tail.groupBy("class").agg(F.sum("times")).collect():
+        size[c] += n
+    share = size / max(total, 1)
+    # The last row is for what follows an unseen word. An unseen word itself has its plain probability.
+    follow = np.vstack([(together + share) / (together.sum(axis=1, keepdims=True) + 1), share])
+    factor = CLASS_WEIGHT * (1 - unseen) * follow / np.maximum(size, 1)
+    model = context.broadcast((head, classes, times, factor))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, classes, times, follow, size, rare_words, all_words = model.value
+        head, classes, times, factor = model.value
         for batch in batches:
             for row, to, words in word_chunks(batch["text"]):
-                tokens = _with_ends(words)
-                slot = _slots(tokens)
-                there = head[slot] == tokens
-                cls = np.where(there, classes[slot], RARE)
-                last = _before(cls, _end_class(head, classes))
-                seen = times[slot]
-                # Of a word outside the head, all but its count: that is a factor of both terms.
-                own = np.where(there, seen / size[cls], 1 / rare_words)
-                plain = np.where(there, seen + 0.5, 1) / all_words
+                last, last_slot, word, slot = _pairs(head, words)
+                there, last_there = slot >= 0, last_slot >= 0
                 first = words.first + np.arange(len(words.first))
                 text = np.repeat(np.arange(to - row), np.diff(first))
-                total_of = lambda x: np.bincount(text, x, to - row)
-                missing = np.flatnonzero(~there)
-                starts = np.searchsorted(missing, first).astype(np.int32)
+                total_of = lambda x, which: np.bincount(text[which], x[which], to - row)
+                plain = (times[slot] + 0.5) / all_words
+                both = there & last_there
+                own = np.zeros(len(word))
+                own[both] = np.log10(factor[classes[last_slot[both]], classes[slot[both]]] * times[slot[both]] + (1 - CLASS_WEIGHT) * plain[both])
+                left = np.flatnonzero(~both)
+                pairs = pa.StructArray.from_arrays(
+                    [
+                        pa.array(last[left].view(np.int64), mask=last_there[left]),
+                        pa.array(np.where(last_there, classes[last_slot], NO_CLASS)[left].astype(np.int32)),
+                        pa.array(word[left].view(np.int64), mask=there[left]),
+                        pa.array(np.where(there, classes[slot], NO_CLASS)[left].astype(np.int32)),
+                        pa.array(np.where(there, times[slot], 0)[left]),
+                    ],
+                    names=["last", "last_class", "word", "class", "times"],
+                )
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].slice(row, to - row),
                         pa.array(np.diff(first)),
-                        pa.array(total_of(there).astype(np.int64)),
-                        pa.array(total_of(np.log10(plain))),
-                        pa.array(total_of(np.log10(follow[last, cls] * own + (1 - CLASS_WEIGHT) * plain))),
-                        pa.ListArray.from_arrays(pa.array(starts), pa.array(tokens[missing].view(np.int64))),
+                        pa.array(total_of(there, there).astype(np.int64)),
+                        pa.array(total_of(np.log10(plain), there)),
+                        pa.array(total_of(own, both)),
+                        pa.ListArray.from_arrays(pa.array(np.searchsorted(left, first).astype(np.int32)), pairs),
                     ],
-                    names=["doc_id", "n_tokens", "n_known", "base", "own", "others"],
+                    names=["doc_id", "n_tokens", "n_known", "base", "own", "pairs"],
                 )
 
-    schema = "doc_id long, n_tokens long, n_known long, base double, own double, others array<long>"
+    schema = "doc_id long, n_tokens long, n_known long, base double, own double, pairs array<struct<last:long,last_class:int,word:long,class:int,times:long>>"
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").transform(mapped, score, schema)
     scored = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
-    others = scored.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(F.count("*").alias("n"))
-    others = others.join(vocabulary, "word", "left").groupBy("row").agg(
-        F.sum(F.col("n") * F.log10(F.coalesce("times", F.lit(0)) + 0.5)).alias("rest"),
-        F.sum(F.when(F.col("times") > 0, F.col("n")).otherwise(0)).alias("known"),
+    pairs = scored.select("row", F.explode("pairs").alias("p")).select("row", "p.*")
+    before = tail.select(F.col("word").alias("last"), F.col("class").alias("found"))
+    looked_up = pairs.where("last IS NOT NULL").join(before, "last", "left").withColumn("last_class", F.coalesce("found", "last_class"))
+    columns = ["row", "last_class", "word", "class", "times"]
+    pairs = pairs.where("last IS NULL").select(columns).union(looked_up.select(columns))
+    own = tail.select("word", F.col("class").alias("found"), F.col("times").alias("seen"))
+    looked_up = pairs.where("word IS NOT NULL").join(own, "word", "left").withColumns({"class": F.coalesce("found", "class"), "times": F.coalesce("seen", "times")})
+    pairs = pairs.where("word IS NULL").select(columns).union(looked_up.select(columns))
+    plain = (F.col("times") + 0.5) / F.lit(float(all_words))
+    by_class = F.get(F.array(*[F.lit(float(x)) for x in factor.ravel()]), F.col("last_class") * CLASSES + F.col("class"))
+    chance = F.when(F.col("times") > 0, by_class * F.col("times") + (1 - CLASS_WEIGHT) * plain).otherwise(plain)
+    others = pairs.groupBy("row").agg(
+        F.sum(F.log10(chance)).alias("rest"),
+        F.sum(F.when(F.col("word").isNotNull(), F.log10(plain))).alias("base_rest"),
+        F.count_if(F.col("word").isNotNull() & (F.col("times") > 0)).alias("known"),
     )
-    rest = F.coalesce("rest", F.lit(0.0))
-    return scored.join(others, "row", "left").select(
+    whole = F.col("own") + F.coalesce("rest", F.lit(0.0))
+    return scored.drop("pairs").join(others, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("base") + rest).alias("base_score"),
-        (F.col("own") + rest).alias("score"),
-        F.pow(F.lit(10.0), -(F.col("own") + rest) / F.col("n_tokens")).alias("perplexity"),
+        (F.col("base") + F.coalesce("base_rest", F.lit(0.0))).alias("base_score"),
+        whole.alias("score"),
+        F.pow(F.lit(10.0), -whole / F.col("n_tokens")).alias("perplexity"),
     )
-
-
-def _end_class(head: np.ndarray, classes: np.ndarray) -> int:
-    return int(classes[int(END)]) if head[int(END)] == END else RARE

@@ -19,12 +19,12 @@ def _rows(blocks: list[tuple[int, bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([b for b, _ in blocks], pa.int32()), pa.array([c for _, c in blocks], pa.binary())], names=["block", "counts"])
 
 
-def summed_table(df: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], size: int) -> np.ndarray:
+def summed_table(df: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], size: int, onto: np.ndarray | None = None) -> np.ndarray:
     """The sum over all rows of what ``add(batch, table)`` adds to a table of ``size`` counters (a multiple of 128).
 
     Every task fills a table of its own and sends it in compressed blocks, which
     are added up block by block; the caller gets ``size`` numbers, however
-    large the input is.
+    large the input is. With ``onto``, an earlier result, the sum is added to it.
     """
     width = size // _BLOCKS
 
@@ -43,7 +43,7 @@ def summed_table(df: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None
                 counts += np.frombuffer(zlib.decompress(blob.as_py()), np.uint32)
         yield _rows([(key[0].as_py(), zlib.compress(counts.tobytes(), 1))])
 
-    table = np.zeros(size, np.int64)
+    table = np.zeros(size, np.int64) if onto is None else onto
     for block, counts in df.transform(mapped, fill, _SCHEMA).groupBy("block").applyInArrow(total, _SCHEMA).collect():
-        table[block * width : (block + 1) * width] = np.frombuffer(zlib.decompress(counts), np.int64)
+        table[block * width : (block + 1) * width] += np.frombuffer(zlib.decompress(counts), np.int64)
     return table

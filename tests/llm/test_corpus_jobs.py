@@ -124,6 +124,14 @@ def test_class_model_base_score_and_totals(documents, texts):
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
 
 
+def test_class_model_scores_alike_whichever_words_tasks_know(documents):
+    train = documents.where("doc_id % 3 <> 0")
+    few, all_words = ({r.doc_id: r for r in score_texts(documents, train, slots).collect()} for slots in (64, 1 << 16))
+    for i, r in few.items():
+        assert r.n_known == all_words[i].n_known and math.isclose(r.base_score, all_words[i].base_score, rel_tol=1e-9)
+        assert math.isclose(r.score, all_words[i].score, rel_tol=1e-9)
+
+
 def test_languages_of_held_out_texts(spark):
     rows = spark.read.parquet(data_root("sf0.01") + "/documents.parquet")
     found = language_id.identify(rows, language_id.fit(rows.where("doc_id % 4 <> 2"))).join(rows.select("doc_id", "lang"), "doc_id")
