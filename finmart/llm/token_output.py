@@ -216,13 +216,21 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 
 def document_digests(segments: DataFrame) -> DataFrame:
-    """Per stored document: doc_id, start (ids before it), n_tokens (its end id included) and the CRC-32 of its ids as 32-bit integers."""
+    """Per stored document: doc_id, start (ids before it), n_tokens (its end id included) and the CRC-32 of its ids as 32-bit integers.
+
+    Every document's place comes from the index, which must hold all keys; repeated keys follow their first in order.
+    """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 keys, ends = np.frombuffer(row["keys"], "<i8"), np.frombuffer(row["ends"], "<i8")
-                starts = np.concatenate([[0], ends[:-1]])
+                first = np.searchsorted(keys, keys)
+                number = find_in_index(row["levels"], row["slots"], row["fingerprints"], keys)
+                if (number < 0).any():
+                    raise ValueError(f"the index of a segment lacks the stored key {keys[number < 0][0]}")
+                number += np.arange(len(keys)) - first
+                starts, ends = np.concatenate([[0], ends[:-1]])[number], ends[number]
                 ids = np.frombuffer(row["payload"], f"<u{row['id_bytes']}").astype("<u4")
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts, ends)]
                 yield pa.RecordBatch.from_arrays(
@@ -230,7 +238,7 @@ def document_digests(segments: DataFrame) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    columns = segments.select("keys", "ends", "id_bytes", "payload", "offset")
+    columns = segments.select("keys", "ends", "levels", "slots", "fingerprints", "id_bytes", "payload", "offset")
     return columns.transform(mapped, digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -11,6 +11,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from finmart.llm import language_id
 from finmart.llm.chat_windows import format_windows, read_windows
@@ -76,6 +77,14 @@ def test_token_files_read_back_and_look_up(spark, documents, texts, tmp_path):
     assert {r.doc_id: r.ids for r in fetch_documents(spark, path, [0, 5, 20, 999]).collect()} == {i: want[i] for i in (0, 5, 20)}
 
 
+def test_token_digests_need_a_sound_index(spark, documents, tmp_path):
+    write_tokens(documents, str(tmp_path / "ids"), tokenizer_file("word_bpe_49k.json"), 1)
+    # A deliberately corrupted index, made up for the test.
+    broken = read_tokens(spark, str(tmp_path / "ids")).withColumn("levels", F.lit(b""))
+    with pytest.raises(Exception, match="lacks the stored key"):
+        document_digests(broken).collect()
+
+
 def test_greedy_token_counts(documents, texts):
     tokens = [b" ", *(bytes([b]) for b in range(33, 127)), b" w", b"w1", b" w1", b"12", b"123", b" one", b"lon"]
     known, longest = set(tokens), max(map(len, tokens))
