@@ -3,12 +3,14 @@
 Each stage takes (spark, docs, sf_dir) and returns what is left of ``docs``, with
 the columns of documents; the last returns where each document's ids lie. Ids to
 drop are written before the join, so Spark knows their size and sends them to
-every task only when they are few.
+every task only when they are few. A document is known by its id and text together,
+so missing and repeated ids don't mix documents up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from finmart.llm import language_id
 from finmart.llm.decontamination import contaminated
@@ -19,23 +21,41 @@ from finmart.llm.stored import stored
 from finmart.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(stored(ids.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+def _key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of id and text in place of the id; only exact repeats share one."""
+    return docs.withColumn("doc_id", _key())
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    dropped = stored(keys.select(F.col("doc_id").alias("key")).distinct(), "dropped")
+    return docs.withColumn("key", _key()).join(dropped, "key", "left_anti").select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those far from every language that the labelled ones teach."""
-    return _without(docs, language_id.identify(docs, language_id.fit(docs)).where("NOT accepted"))
+    return _without(docs, language_id.identify(_keyed(docs), language_id.fit(docs)).where("NOT accepted"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates, keep the document with the smallest id."""
-    return _without(docs, near_duplicates(docs).where("doc_id <> component_id"))
+    """Of near duplicates, keep the document with the smallest id, one without an id only if none has one; of exact repeats, keep one row."""
+    ids = docs.select(_key().alias("key"), F.col("doc_id").alias("id")).groupBy("key").agg(F.first("id").alias("id"), F.count("*").alias("n"))
+    ids = stored(ids, "ids")
+    groups = stored(near_duplicates(_keyed(docs)).select("doc_id", "component_id").distinct().join(ids.withColumnRenamed("key", "doc_id"), "doc_id"), "groups")
+    kept = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "doc_id")).getField("doc_id").alias("kept"))
+    left = _without(docs, groups.join(kept, "component_id").where("doc_id <> kept"))
+    repeated = stored(ids.where("n > 1").select("key"), "repeated")
+    left = left.withColumn("key", _key())
+    once = left.join(repeated, "key", "left_anti")
+    return once.unionByName(left.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a copy of a benchmark item."""
-    return _without(docs, contaminated(docs, read_table(spark, sf_dir, "benchmark")))
+    return _without(docs, contaminated(_keyed(docs), read_table(spark, sf_dir, "benchmark")))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

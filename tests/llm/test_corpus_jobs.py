@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from finmart.llm import language_id
 from finmart.llm.chat_windows import format_windows, read_windows
 from finmart.llm.class_lm import score_texts
@@ -150,6 +151,17 @@ def test_languages_of_held_out_texts(spark):
     assert {(r.lang_pred, r.accepted) for r in language_id.identify(none, language_id.fit(rows)).collect()} == {("und", False)}
 
 
+def test_corpus_stages_with_missing_and_repeated_ids(spark, texts, tmp_path):
+    item, other, third = texts[8], texts[15], texts[22]
+    rows = [(None, item), (None, item + " more"), (5, item), (3, other), (3, other), (None, third), (None, "12 34")]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, lang string")
+    found = lambda df: sorted((r.doc_id or 0, r.text) for r in df.collect())
+    assert found(corpus_pipeline.one_of_each_group(spark, docs, "")) == sorted([(5, item), (3, other), (0, third), (0, "12 34")])
+    assert found(corpus_pipeline.known_language(spark, docs, "")) == sorted((i or 0, t) for i, t in rows[:-1])
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert found(corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))) == sorted((i or 0, t) for i, t in rows[3:])
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(300, 8)).round(1)
