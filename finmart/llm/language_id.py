@@ -95,15 +95,16 @@ def _cluster(rows: np.ndarray, k: int) -> np.ndarray:
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Centroids:
     """Centroids from ``labelled`` (text, lang).
 
-    Learns from about ``per_language`` texts of each language, chosen by the hash
-    of the text; rows without text or language teach nothing.
+    Learns from about ``per_language`` different texts of each language, chosen by
+    the hash of the text; copies of a text count once, and rows without text or
+    language teach nothing.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    shares = {lang: min(1.0, per_language / n) for lang, n in labelled.groupBy("lang").count().collect()}
+    shares = {lang: min(1.0, per_language / n) for lang, n in labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect()}
     if not shares:
         return Centroids([], np.zeros((0, FEATURES)), np.ones(FEATURES))
     share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).distinct()
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

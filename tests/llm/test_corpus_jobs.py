@@ -151,6 +151,12 @@ def test_languages_of_held_out_texts(spark):
     assert {(r.lang_pred, r.accepted) for r in language_id.identify(none, language_id.fit(rows)).collect()} == {("und", False)}
 
 
+def test_languages_with_one_text_in_many_copies_are_learned(spark):
+    rows = [(f"{c * 3} {c}a{c}", f"lang-{c}") for c in "bcdfghjklm" for _ in range(20)]
+    learned = language_id.fit(spark.createDataFrame(rows, "text string, lang string"), per_language=1)
+    assert learned.languages == sorted({lang for _, lang in rows})
+
+
 def test_corpus_stages_with_missing_and_repeated_ids(spark, texts, tmp_path):
     item, other, third = texts[8], texts[15], texts[22]
     rows = [(None, item), (None, item + " more"), (5, item), (3, other), (3, other), (None, third), (None, "12 34")]
