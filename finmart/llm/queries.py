@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from finmart.llm import language_id
 from finmart.llm.class_lm import score_texts
+from finmart.llm.collocations import collocations
 from finmart.llm.decontamination import contaminated
+from finmart.llm.fingerprints import fingerprints
 from finmart.llm.jaccard_join import near_duplicates
 from finmart.llm.source_mixing import mix_sources
 from finmart.llm.token_counts import byte_level_tokens, token_counts
 from finmart.llm.token_output import document_digests, read_tokens, write_tokens
 from finmart.llm.url_reputation import Rule, judge_urls
 from finmart.llm.vector_search import top_k
+from finmart.llm.whitening import whiten
 from finmart.session import new_workspace
 from finmart.sources.tables import read_table
 
@@ -92,3 +95,18 @@ def written_digests(documents: DataFrame) -> DataFrame:
 def word_piece_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words and greedy word pieces of every document."""
     return token_counts(read_table(spark, sf_dir, "documents"), byte_level_tokens(tokenizer_file("byte_bpe_50k.json")))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding along the four strongest principal components, each with unit variance."""
+    return whiten(read_table(spark, sf_dir, "embeddings"))
+
+
+def common_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations(read_table(spark, sf_dir, "documents"))
+
+
+def text_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A fingerprint of every document, compared with that of an edited copy and of the next document."""
+    return fingerprints(read_table(spark, sf_dir, "documents"))
