@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from finmart.llm.batches import mapped
 from finmart.llm.stored import stored
-from finmart.llm.words import mix, split_words, text_buffer
+from finmart.llm.words import chunks, mix, split_words, text_buffer
 
 LEAST_COUNT = 10
 PHRASES_PER_LANGUAGE = 2000
@@ -31,7 +31,8 @@ REPLACED_PERCENT = 50
 RANKED_UNITS = 4096
 TILE = 1024
 FILTER_BITS = 1 << 26
-_PAIRS_AT_ONCE = 1 << 21
+_PAIRS_AT_ONCE = 1 << 20
+_TEXT_AT_ONCE = 1 << 20
 
 # ".,;:!?" end a piece like line ends do.
 _PIECES = np.arange(256, dtype=np.uint8)
@@ -40,6 +41,13 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with about a megabyte of text at a time, as a word takes many times its length to work on."""
+    for batch in batches:
+        for at, to, _, _ in chunks(batch["text"], _TEXT_AT_ONCE):
+            yield batch.slice(at, to - at)
+
+
 def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], pa.Array], np.ndarray]:
     """(word keys, whether each word's successor is in its piece, function for words' texts, language number per word).
 
@@ -70,7 +78,7 @@ def _word_counts(texts: DataFrame, least: int) -> DataFrame:
     schema = "word long, lang string, text string, a long"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             keys, _, text, language = _words(batch)
             distinct, first, n = np.unique(keys, return_index=True, return_counts=True)
             names = batch["lang"].dictionary_encode().dictionary
@@ -196,7 +204,7 @@ def _phrase_counts(texts: DataFrame, words: _Units, shorter: _Units, length: int
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_words, left_parts = known.value
         tiles = _Tiles(tile)
-        for batch in batches:
+        for batch in _parts(batches):
             keys, joined, _, _ = _words(batch)
             size = max(0, len(keys) - length + 1)
             whole = np.all([joined[i : i + size] for i in range(length - 1)], axis=0) & True
