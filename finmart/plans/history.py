@@ -1,4 +1,10 @@
-"""Customer history: a type-2 snapshot of each card's tracked attributes."""
+"""Customer history: a type-2 snapshot of each card's tracked attributes.
+
+The history is kept in parts: open versions, and closed ones by the month in which they
+closed. A run reads and writes the open part and adds to one month. The daily
+replay also keeps the row that describes each card, so a day stages its own loads
+and not all earlier ones.
+"""
 
 from __future__ import annotations
 
@@ -8,26 +14,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finmart.functions.calendar import timestamp_literal
-from finmart.operators.scd2 import point_in_time, scd2_apply
+from finmart.operators.scd2 import EmptySnapshotSource, point_in_time, scd2_apply
 from finmart.plans import dimensions, staging
 from finmart.schemas import SNAP_CUSTOMERS, names
 from finmart.storage import TableStore
 
 SNAP_CUSTOMERS_TABLE = "snap_customers"
+HISTORY_PART = "IF(valid_to IS NULL, 'open', date_format(valid_to, 'yyyy-MM'))"
 TRACKED_COLUMNS = ["city", "state", "zip_code", "job"]
 SNAPSHOT_COLUMNS = ["card_number", *dimensions.CUSTOMER_ATTRIBUTES, "_source_loaded_at"]
 
 
-def snapshot_source(stg_transactions: DataFrame) -> DataFrame:
-    """One row per non-NULL card, picked as the customer dimension picks."""
-    latest = dimensions.latest_customer_rows(stg_transactions)
-    return latest.where(F.col("card_number").isNotNull()).select(*SNAPSHOT_COLUMNS)
+def _card_rows(stg_transactions: DataFrame) -> DataFrame:
+    """The staged row that describes each non-NULL card, picked as the customer dimension picks."""
+    return dimensions.latest_customer_rows(stg_transactions).where(F.col("card_number").isNotNull())
+
+
+def _compare(store: TableStore, card_rows: DataFrame, run_ts: dt.datetime, name: str) -> DataFrame:
+    """Update the open versions from one row per card and return the whole history."""
+    current = ["open", ""]  # a history stored without parts has all versions in one
+    history = store.read_parts(name, current) if store.exists(name) else None
+    new = scd2_apply(history, card_rows.select(*SNAPSHOT_COLUMNS), "card_number", TRACKED_COLUMNS, run_ts, allow_empty_source=True)
+    store.change(name, new.select(*names(SNAP_CUSTOMERS)), HISTORY_PART, current)
+    return store.read(name)
+
+
+def _refuse_empty(rows: DataFrame) -> None:
+    if rows.where(F.col("card_number").isNotNull()).isEmpty():
+        raise EmptySnapshotSource("no card in the snapshot's source; refusing to close every version")
 
 
 def snapshot_run(store: TableStore, stg_transactions: DataFrame, run_ts: dt.datetime, name: str = SNAP_CUSTOMERS_TABLE) -> DataFrame:
-    history = store.read_or_none(name)
-    new = scd2_apply(history, snapshot_source(stg_transactions), "card_number", TRACKED_COLUMNS, run_ts)
-    return store.write(name, new.select(*names(SNAP_CUSTOMERS)))
+    """One run over all staged transactions."""
+    _refuse_empty(stg_transactions)
+    return _compare(store, _card_rows(stg_transactions), run_ts, name)
+
+
+def described_cards(before: DataFrame, loaded: DataFrame, seen: DataFrame) -> DataFrame:
+    """The row that describes each card after the raw rows ``loaded``, given those ``before`` them.
+
+    A later load describes a card better, so cards with new rows take one of these and others keep
+    theirs. A kept row goes when its transaction is loaded again for another card; then an
+    older transaction describes the card. Only for such cards all rows ``seen`` so far are searched."""
+    staged = staging.stage_transactions(loaded).persist()
+    new = _card_rows(staged)
+    old = before.join(new.select("card_number"), "card_number", "left_anti")
+    again = staged.select(F.col("trans_num").alias("again")).distinct()
+    replaced = F.col("trans_num").eqNullSafe(F.col("again"))
+    moved = old.join(again, replaced, "left_semi").select("card_number").persist()
+    result = new.unionByName(old.join(again, replaced, "left_anti"))
+    if not moved.isEmpty():
+        theirs = seen.join(moved, F.col("cc_num") == F.col("card_number"), "left_semi").select(F.col("trans_num").alias("again")).distinct()
+        older = _card_rows(staging.stage_transactions(seen.join(theirs, replaced, "left_semi")))
+        result = result.unionByName(older.join(moved, "card_number", "left_semi"))
+    return result
+
+
+def snapshot_day(store: TableStore, raw: DataFrame, run_ts: dt.datetime, name: str = SNAP_CUSTOMERS_TABLE) -> DataFrame:
+    """One run over the raw rows loaded up to ``run_ts``, of which it stages those since the run before.
+
+    The row that describes each card is kept in ``<name>_cards``."""
+    cards = f"{name}_cards"
+    seen = raw.where(F.col("_loaded_at") <= timestamp_literal(run_ts))
+    if store.exists(cards):
+        upto = dt.datetime.fromisoformat(store.note(cards, "upto"))
+        loaded = seen.where(F.col("_loaded_at") > timestamp_literal(upto))
+        rows = described_cards(store.read(cards), loaded, seen)
+    else:
+        rows = _card_rows(staging.stage_transactions(seen))
+    held = store.part_names(cards)
+    store.change(cards, rows, replaced=held, notes={"upto": run_ts.isoformat()})
+    rows = store.read(cards)
+    _refuse_empty(rows)
+    return _compare(store, rows, run_ts, name)
 
 
 def daily_run_times(raw: DataFrame) -> list[dt.datetime]:
@@ -47,8 +106,7 @@ def replay_snapshots(store: TableStore, raw: DataFrame, name: str = SNAP_CUSTOME
     rows loaded up to its time."""
     out = store.read_or_none(name)
     for t in daily_run_times(raw):
-        seen = raw.where(F.col("_loaded_at") <= timestamp_literal(t))
-        out = snapshot_run(store, staging.stage_transactions(seen), t, name)
+        out = snapshot_day(store, raw, t, name)
     return out
 
 

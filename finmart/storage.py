@@ -6,12 +6,34 @@ read, so every write of a table goes to a new version folder
 version. A version is complete once Spark's ``_SUCCESS`` marker exists; a job
 that dies mid-write leaves an incomplete folder that readers skip and the
 next write supersedes. One writer per table is assumed.
+
+A large table that changes a little at a time is kept in parts. Its versions
+hold only the rows that they add, and their ``_SUCCESS`` marker lists the folders that
+make up the table, so a change rewrites the parts it touches and becomes visible in
+one step, when the marker gets its name. Every folder keeps the columns it was written
+with; reading brings them to the table's latest ones.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Collection
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from finmart.operators.incremental import sync_schema
+
+PART_COLUMN = "table_part"
+# Versions that stay readable behind the current one.
+KEPT_VERSIONS = 2
+
+
+def _layout(schema: StructType) -> dict:
+    """Names and types of a table's columns, as a version's marker keeps them."""
+    return StructType([StructField(f.name, f.dataType) for f in schema]).jsonValue()
 
 
 class TableStore:
@@ -19,6 +41,9 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._schemas: dict[str, StructType] = {}
+        # Per table, the versions written in parts through this object, and the folders that the latest ones list.
+        self._own: dict[str, set[int]] = {}
+        self._changes: dict[str, dict[int, set[str]]] = {}
 
     # file-system helpers (Hadoop API, so any shared file system works) -------
     def _fs_and_path(self, path: str):
@@ -66,17 +91,18 @@ class TableStore:
         return None if v is None else f"{self.root}/{name}/v{v:06d}"
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        path = self.path(name)
-        if path is None:
+        table = self.read_or_none(name, schema)
+        if table is None:
             raise FileNotFoundError(f"table {name} has no complete version under {self.root}")
-        schema = schema or self._schemas.get(name)
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(path)
+        return table
 
     def read_or_none(self, name: str, schema: StructType | None = None) -> DataFrame | None:
         path = self.path(name)
         if path is None:
             return None
+        listing = self._listing(path)
+        if listing is not None:
+            return self._read_listed(name, listing, schema)
         schema = schema or self._schemas.get(name)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(path)
@@ -91,11 +117,118 @@ class TableStore:
         self._schemas[name] = df.schema
         return self.spark.read.schema(df.schema).parquet(path)
 
-
-def append_to(store: TableStore, name: str, df: DataFrame) -> None:
-    """Append rows to the table's current version (new files only; existing
-    files are not rewritten). The table must exist."""
-    path = store.path(name)
-    if path is None:
-        raise FileNotFoundError(name)
-    df.write.mode("append").parquet(path)
+    # tables in parts -------------------------------------------------------------
+    def _listing(self, path: str) -> dict | None:
+        """What the marker of the version at ``path`` lists; None for a version that holds the whole table."""
+        fs, marker, jvm = self._fs_and_path(f"{path}/_SUCCESS")
+        stream = fs.open(marker)
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text) if text else None
+
+    def _read_listed(self, name: str, listing: dict, schema: StructType | None = None, parts: Collection[str] | None = None) -> DataFrame:
+        layouts = [StructType.fromJson(x) for x in listing["layouts"]]
+        schema = schema or layouts[-1]
+        folders: dict[int, list[str]] = {}
+        for part, held in listing["parts"].items():
+            if parts is None or part in parts:
+                for folder, layout in held:
+                    folders.setdefault(layout, []).append(f"{self.root}/{name}/{folder}")
+        tables = []
+        for i, paths in sorted(folders.items()):
+            rows = self.spark.read.schema(layouts[i]).parquet(*paths)
+            tables.append(rows if _layout(schema) == listing["layouts"][i] else sync_schema(rows, schema))
+        return reduce(DataFrame.unionByName, tables) if tables else self.spark.createDataFrame([], schema)
+
+    def _current(self, name: str) -> dict:
+        """The listing of the table's latest version, also of one that isn't kept in parts: that is one part without a name."""
+        path = self.path(name)
+        if path is None:
+            return {"layouts": [], "parts": {}, "notes": {}}
+        listing = self._listing(path)
+        if listing is None:
+            layout = self._schemas.get(name) or self.spark.read.parquet(path).schema
+            listing = {"layouts": [_layout(layout)], "parts": {"": [[path.rsplit("/", 1)[1], 0]]}, "notes": {}}
+        return listing
+
+    def part_names(self, name: str) -> list[str]:
+        """The parts of the table's latest version, ascending."""
+        return sorted(self._current(name)["parts"])
+
+    def read_parts(self, name: str, parts: Collection[str], schema: StructType | None = None) -> DataFrame:
+        """The rows of some parts of an existing table, in its latest columns or those of ``schema``; parts that it lacks have none."""
+        return self._read_listed(name, self._current(name), schema, parts)
+
+    def note(self, name: str, key: str):
+        """What the latest change noted under ``key``, None without."""
+        return self._current(name)["notes"].get(key)
+
+    def change(
+        self,
+        name: str,
+        df: DataFrame,
+        part: str | None = None,
+        replaced: Collection[str] = (),
+        notes: dict | None = None,
+        keep_if_empty: bool = False,
+    ) -> DataFrame:
+        """Put ``df`` in place of the parts ``replaced`` and beside all others; return the written rows.
+
+        ``part`` is an SQL expression for the name of each row's part (NULL is the part ``none``); without it the
+        rows join the part without a name. All rows become visible at once, with the
+        table's new version; when there is nothing to write, replace or note, an existing table stays as
+        it is, with ``keep_if_empty`` whenever there is nothing to write. ``notes`` are kept with this version and later ones. Folders written through this
+        object are deleted once the current version and ``KEPT_VERSIONS`` before it don't use them.
+        """
+        current = self._current(name)
+        version = self._next_version(name)
+        self._own.setdefault(name, set()).add(version)
+        base = f"v{version:06d}/rows"
+        path = f"{self.root}/{name}/{base}"
+        if part is None:
+            df.write.parquet(path)
+            written = {"": base}
+        else:
+            # Rows of a part meet in a few tasks; a large part is spread over several.
+            rows = df.withColumn(PART_COLUMN, F.coalesce(F.expr(part), F.lit("none"))).hint("rebalance", PART_COLUMN)
+            rows.write.partitionBy(PART_COLUMN).parquet(path)
+            fs, folder, _ = self._fs_and_path(path)
+            found = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
+            written = {f.split("=", 1)[1]: f"{base}/{f}" for f in found}
+        new = {p: [[folder, 0]] for p, folder in written.items()}
+        added = self._read_listed(name, {"layouts": [_layout(df.schema)], "parts": new})
+        if part is None and added.isEmpty():
+            new = {}
+        if not new and self.exists(name) and (keep_if_empty or not notes and not set(replaced) & set(current["parts"])):
+            return added
+        # Each folder with its own layout; the latest layout is the table's, and so stands last.
+        held = {p: [[f, current["layouts"][i]] for f, i in folders] for p, folders in current["parts"].items() if p not in replaced}
+        for p, ((folder, _),) in new.items():
+            held.setdefault(p, []).append([folder, _layout(df.schema)])
+        layouts = []
+        for layout in [x for folders in held.values() for _, x in folders]:
+            if layout not in layouts and layout != _layout(df.schema):
+                layouts.append(layout)
+        layouts.append(_layout(df.schema))
+        parts = {p: [[folder, layouts.index(x)] for folder, x in folders] for p, folders in held.items()}
+        self._publish(name, version, {"layouts": layouts, "parts": parts, "notes": current["notes"] | (notes or {})})
+        return added
+
+    def _publish(self, name: str, version: int, listing: dict) -> None:
+        path = f"{self.root}/{name}/v{version:06d}"
+        fs, draft, jvm = self._fs_and_path(f"{path}/_listing")
+        stream = fs.create(draft, True)
+        stream.write(bytearray(json.dumps(listing).encode()))
+        stream.close()
+        if not fs.rename(draft, jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")):
+            raise OSError(f"version {version} of table {name} can't be made visible")
+        made = self._changes.setdefault(name, {})
+        made[version] = {folder for held in listing["parts"].values() for folder, _ in held}
+        recent = sorted(made)[-1 - KEPT_VERSIONS :]
+        needed = set().union(*(made[v] for v in recent))
+        for old in [v for v in made if v not in recent]:
+            for folder in made.pop(old) - needed:
+                if int(folder[1:7]) in self._own[name]:
+                    fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/{folder}"), True)
