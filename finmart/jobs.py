@@ -441,8 +441,7 @@ def quality_suite(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_full_run(spark: SparkSession, root: str) -> DataFrame:
-    """The daily job over the landed inputs. Test failures are kept in the
-    run's test-results table rather than raised, so the summary is returned."""
+    """The summary of the daily job over the landed inputs: rows per table, warnings, and whether a model or test failed."""
     w = Warehouse(spark, root)
     store = _store(spark, "daily-run")
     result = pipeline.daily_full_run(
@@ -453,7 +452,6 @@ def daily_full_run(spark: SparkSession, root: str) -> DataFrame:
         w.raw("fx_payloads"),
         w.currency_codes,
         initial_rates=w.raw("fx_rates"),
-        fail_on_test_failure=False,
     )
     return result.summary
 

@@ -24,7 +24,6 @@ from finmart.storage import TableStore
 
 COMPLETED = "COMPLETED"
 COMPLETED_WITH_WARNINGS = "COMPLETED WITH WARNINGS"
-FAILED = "FAILED"
 SUMMARY_TABLE = "run_summary"
 TEST_RESULTS_TABLE = "test_results"
 RECONCILE_TABLE = "reconcile_results"
@@ -40,13 +39,19 @@ COUNTED_TABLES = [
 
 @dataclass
 class DailyRunResult:
+    """What a run stored. ``tests`` is None when a model failed; ``error`` is that model's."""
+
     summary: DataFrame
-    tests: DataFrame
+    tests: DataFrame | None
     reconciliation: DataFrame
     price_status: DataFrame
     rate_status: DataFrame
+    error: Exception | None = None
 
     def raise_for_failures(self) -> None:
+        """Raise the failed model's error, or one that names the failed tests."""
+        if self.error is not None:
+            raise self.error
         quality_suite.raise_for_failures(self.tests)
 
 
@@ -86,8 +91,11 @@ def daily_full_run(
     run_ts: dt.datetime = ingest.DEFAULT_LOAD_TIME,
     initial_rates: DataFrame | None = None,
     as_of: dt.date = dimensions.DEFAULT_AS_OF,
-    fail_on_test_failure: bool = True,
 ) -> DailyRunResult:
+    """Load, build, test, reconcile and summarise.
+
+    A failed load raises before anything is built. A failed model or test doesn't: the summary's
+    ``run_failed`` tells of it, and ``raise_for_failures`` of the result raises it."""
     # 1. loads -----------------------------------------------------------------
     ingest.reload_transactions(store, landed_lines, run_ts)
     _, price_status = ingest.ingest_prices(store, price_bars)
@@ -97,7 +105,7 @@ def daily_full_run(
         store.write(ingest.RAW_RATES_TABLE, initial_rates)
     _, rate_status = ingest.ingest_rates(store, payloads)
 
-    # 2. models; an error is raised only after the counts and the summary are written
+    # 2. models
     error = None
     try:
         _build_models(spark, store, currency_codes, run_ts, as_of)
@@ -106,6 +114,7 @@ def daily_full_run(
 
     # 3. tests, reconciliation, summary -------------------------------------------------
     tables = {name: partial(store.read, name) for name in COUNTED_TABLES}
+    tests, failed = None, F.lit(True)
     if error is None:
         suite_tables = {
             **tables,
@@ -113,17 +122,12 @@ def daily_full_run(
             "snap_customers": partial(store.read, history.SNAP_CUSTOMERS_TABLE),
         }
         tests = store.write(TEST_RESULTS_TABLE, quality_suite.run_suite(suite_tables, persist=False))
+        failed = F.lit(not tests.where("NOT passed").isEmpty())
     counts = checks.layer_row_counts(spark, tables)
     recon = store.write(RECONCILE_TABLE, checks.reconcile_counts(spark, counts))
     warned = recon.agg(F.max(F.when(~F.col("passed"), 1).otherwise(0)).alias("w"))
     ended = F.when(F.col("w") == 1, F.lit(COMPLETED_WITH_WARNINGS)).otherwise(F.lit(COMPLETED))
     summary = attach_one_row(counts, warned).select(
-        "table_name", "row_count", (ended if error is None else F.lit(FAILED)).alias("run_status")
+        "table_name", "row_count", ended.alias("run_status"), failed.alias("run_failed")
     )
-    summary = store.write(SUMMARY_TABLE, summary)
-    if error is not None:
-        raise error
-    result = DailyRunResult(summary, tests, recon, price_status, rate_status)
-    if fail_on_test_failure:
-        result.raise_for_failures()
-    return result
+    return DailyRunResult(store.write(SUMMARY_TABLE, summary), tests, recon, price_status, rate_status, error)

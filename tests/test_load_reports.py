@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from finmart.plans import ingest, pipeline
 from finmart.plans.warehouse import Warehouse
 from finmart.schemas import RAW_RATES, RAW_TRANSACTIONS
+from finmart.sources import csv_files
 from finmart.storage import TableStore
 from finmart.streaming.fact_stream import run_fact_stream
 from tests.conftest import data_root
@@ -80,11 +81,40 @@ def test_fact_stream_ignores_batch_boundaries(spark, tmp_path):
 def test_failed_model_still_leaves_a_summary(spark, tmp_path):
     w = Warehouse(spark, data_root("sf0.001"))
     store = TableStore(spark, str(tmp_path))
+    result = pipeline.daily_full_run(
+        spark, store, w.raw("card_txn_files"), w.raw("price_bars"), w.raw("fx_payloads"),
+        w.currency_codes.select("region"), initial_rates=w.raw("fx_rates"),
+    )
     with pytest.raises(PySparkException):
-        pipeline.daily_full_run(
-            spark, store, w.raw("card_txn_files"), w.raw("price_bars"), w.raw("fx_payloads"),
-            w.currency_codes.select("region"), initial_rates=w.raw("fx_rates"),
-        )
-    summary = {r.table_name: (r.row_count, r.run_status) for r in store.read("run_summary").collect()}
-    assert summary["fact_transactions"] == (-1, "FAILED")
+        result.raise_for_failures()
+    summary = {r.table_name: (r.row_count, r.run_failed) for r in store.read("run_summary").collect()}
+    assert summary["fact_transactions"] == (-1, True)
     assert summary["raw_transactions"][0] > 0
+
+
+def test_status_of_payloads_with_odd_rates(spark, tmp_path):
+    """Made-up payloads: one rate is no number, one body is cut off, one has no rates."""
+    bodies = ['{"rates": {"2020-10-01": {"USD": "n/a", "GBP": 0.9}}}', '{"rates": {"2020-10-', '{"rates": {}}']
+    day = dt.date(2020, 10, 1)
+    rows = [(i, f"C{i}", day, day, dt.datetime(2020, 10, 5), body) for i, body in enumerate(bodies)]
+    payloads = spark.createDataFrame(rows, "payload_id long, base_currency string, window_start date, window_end date, fetched_at timestamp_ntz, body string")
+    store = TableStore(spark, str(tmp_path))
+    store.write("raw_rates", spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in RAW_RATES)))
+    table, status = ingest.ingest_rates(store, payloads)
+    assert {(r.target_currency, r.rate) for r in table.collect()} == {("USD", None), ("GBP", 0.9)}
+    assert [(r.status, r.rows_accepted) for r in status.orderBy("payload_id").collect()] == [("loaded", 2), ("malformed", 0), ("empty", 0)]
+
+
+def test_files_with_line_breaks_in_fields(spark, tmp_path, monkeypatch):
+    """Made-up deliveries, also with a header name given twice, over very short stretches of lines."""
+    monkeypatch.setattr(csv_files, "LINES_PER_STRETCH", 2)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    streets = ['1 Main St\nApt 4, "rear"', "plain", "\n\n", "a\r\nb\n\nc\nd\ne\nf", "end"]
+    quoted = ["\"" + s.replace('"', '""') + "\"" for s in streets]
+    (landing / "fraud_a.csv").write_bytes(("trans_num,Street,street,amt\n" + "".join(f"{i},{q},x,{i}.5\n" for i, q in enumerate(quoted))).encode())
+    (landing / "fraud_b.csv").write_bytes(b"trans_num,street\r\nw,\"x\r\ny\"\r\n\r\nz,last\r\n")
+    loaded = ingest.reload_from_files(TableStore(spark, str(tmp_path / "tables")), str(landing))
+    got = {r.trans_num: (r.street, r.amt) for r in loaded.table.collect()}
+    assert got == {str(i): (s, i + 0.5) for i, s in enumerate(streets)} | {"w": ("x\r\ny", None), "z": ("last", None)}
+    assert loaded.rows_loaded == 7

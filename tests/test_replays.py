@@ -66,14 +66,15 @@ def test_daily_run_twice_changes_nothing(spark):
     w = Warehouse(spark, root)
     store = TableStore(spark, tempfile.mkdtemp(prefix="daily-"))
     args = (spark, store, w.raw("card_txn_files"), w.raw("price_bars"), w.raw("fx_payloads"), w.currency_codes)
-    first = pipeline.daily_full_run(*args, initial_rates=w.raw("fx_rates"), fail_on_test_failure=False)
+    first = pipeline.daily_full_run(*args, initial_rates=w.raw("fx_rates"))
     before = {n: sorted(map(tuple, store.read(n).collect()), key=repr) for n in ("fact_transactions", "fact_daily_prices", "fact_exchange_rates", "snap_customers", "raw_prices", "raw_rates")}
-    second = pipeline.daily_full_run(*args, fail_on_test_failure=False)
+    second = pipeline.daily_full_run(*args)
     after = {n: sorted(map(tuple, store.read(n).collect()), key=repr) for n in before}
     assert before == after
     assert sorted(map(tuple, first.summary.collect())) == sorted(map(tuple, second.summary.collect()))
     statuses = {r.run_status for r in second.summary.collect()}
     assert len(statuses) == 1
+    assert {r.run_failed for r in second.summary.collect()} == {not second.tests.where("NOT passed").isEmpty()}
     assert os.path.isdir(store.root)
 
 
