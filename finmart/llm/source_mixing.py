@@ -119,7 +119,7 @@ def mix_sources(documents: DataFrame, seed: int = 0, **target: float | None) ->
 
 
 def repeat_documents(documents: DataFrame, seed: int = 0, **target: float | None) -> DataFrame:
-    """``documents`` itself, each row as often as ``mix_sources`` reads it."""
-    rows = documents.withColumn("block", _block(seed))
-    blocks = stored(rows.select("source", "block", _tokens()).groupBy("source", "block").agg(F.sum("tokens").alias("tokens")), "blocks")
-    return _read(rows, block_epochs(blocks, seed, **target)).select(documents.columns)
+    """``documents`` itself, each row as often as ``mix_sources`` reads it, with all its columns whatever their names."""
+    rows = documents.select(F.struct("*").alias("row"), "source", _block(seed).alias("block"))
+    blocks = stored(documents.select("source", _block(seed).alias("block"), _tokens()).groupBy("source", "block").agg(F.sum("tokens").alias("tokens")), "blocks")
+    return _read(rows, block_epochs(blocks, seed, **target)).select("row.*")
