@@ -57,11 +57,11 @@ def _strength(level: DataFrame, prior: str) -> DataFrame:
     sums = level.where("n > 0").agg(
         F.sum(F.col("n") * (F.col("bad") / F.col("n") - p) ** 2).alias("spread"),
         F.sum(p * (1 - p)).alias("within"),
-        F.sum(F.col("n") * p * (1 - p)).alias("full"),
-        F.sum("n").alias("pages"),
+        F.sum((F.col("n") - 1) * p * (1 - p)).alias("pairs"),
     )
-    between = (F.col("spread") - F.col("within")) / F.col("pages")
-    k = F.when(between > 0, F.col("full") / F.col("pages") / between - 1).otherwise(1e6)
+    # Pages of one group are alike with a correlation of 1 / (k + 1), which only groups of several pages show.
+    between = F.try_divide(F.col("spread") - F.col("within"), F.col("pairs"))
+    k = F.when(between > 0, 1 / between - 1).when(between <= 0, 1e6)
     return sums.select(F.coalesce(F.greatest(F.lit(1.0), F.least(k, F.lit(1e6))), F.lit(1.0)).alias("k"))
 
 
