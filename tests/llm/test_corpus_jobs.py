@@ -23,7 +23,7 @@ from finmart.llm.queries import tokenizer_file
 from finmart.llm.source_mixing import mix_sources, repeat_documents
 from finmart.llm.token_counts import build_automaton, count_tokens, token_counts
 from finmart.llm.token_output import document_digests, fetch_documents, read_tokens, write_tokens
-from finmart.llm.url_reputation import Rule, judge_urls
+from finmart.llm.url_reputation import Rule, host_reputation, judge_urls
 from finmart.llm.vector_search import top_k
 from tests.conftest import data_root
 
@@ -218,3 +218,57 @@ def test_empty_tables(spark):
     assert language_id.identify(none, language_id.fit(none)).count() == 0
     assert token_counts(none, [b" "]).count() == 0
     assert contaminated(none, none.selectExpr("doc_id AS item_id", "text")).count() == 0
+
+
+def plain_alignment(item, text):
+    """Best local alignment score, cell by cell."""
+    row, best = [0] * (len(text) + 1), 0
+    for a in item:
+        new = [0]
+        for j, b in enumerate(text, 1):
+            new.append(max(0, row[j - 1] + (1 if a == b else -1), row[j] - 1, new[-1] - 1))
+        row, best = new, max(best, *new)
+    return best
+
+
+def test_benchmark_copies_equal_an_alignment_of_everything(spark):
+    rng = random.Random(8)
+    common = ["as", "it", "is", "said"]
+    items = [common + [f"i{n}w{rng.randrange(40)}" for _ in range(rng.randint(0, 40))] for n in range(25)] + [["two", "words"], ["one"]]
+    spaced = [w for n, pair in enumerate(zip(items[0][::2], items[0][1::2])) for w in (*pair, f"extra{n}")]
+    texts = [spaced, common * 300, ["two", "words"], ["two"], ["one"]]
+    for item in items[:25]:
+        for loss in (0.1, 0.3, 0.45):
+            text = []
+            for word in item:
+                text += rng.choices([[word], ["new"], [], [word, "added"]], [1 - loss, loss / 3, loss / 3, loss / 3])[0]
+            texts.append([f"t{i}" for i in range(rng.randrange(30))] + text + common)
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in contaminated(documents, benchmark).collect()}
+    scores = {(d, i): (plain_alignment(item, text), len(item)) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    assert got == {k: s / m for k, (s, m) in scores.items() if s >= max(m / 2, 2)}
+
+
+def test_prior_weight_of_hosts_with_two_labels(spark):
+    """Hosts drawn with even shares of bad pages, as a prior of the weight of two pages gives them."""
+    rng = random.Random(9)
+    pages = []
+    for host in range(6000):
+        share = rng.betavariate(1, 1)
+        pages += [(f"h{host}.example.com", rng.random() < share) for _ in range(2)]
+    found = host_reputation(spark.createDataFrame(pages, "host string, bad boolean"))
+    shares = sorted({r.bad_share for r in found.collect()})
+    assert abs(shares[0] - 0.25) < 0.02 and abs(shares[-1] - 0.75) < 0.02
+
+
+def test_columns_of_any_name_come_through(spark, tmp_path):
+    names = ["key", "block", "weight", "epochs", "row", "epoch", "of", "in", "tokens"]
+    rows = [(i, f"some words of text number {i} " * 9, "a" if i % 4 else "b", *(f"{n}{i}" for n in names)) for i in range(40)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names]).selectExpr("*", "'en' AS lang")
+    want = {tuple(r) for r in docs.collect()}
+    spark.createDataFrame([(1, "nothing of this is there")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        left = stage(spark, docs, str(tmp_path))
+        assert left.columns == docs.columns and {tuple(r) for r in left.collect()} <= want
+    assert {tuple(r) for r in repeat_documents(docs).collect()} == want
