@@ -30,9 +30,14 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("doc_id", _key())
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """(row, key): whole rows beside their keys, so that no column of ``docs`` can clash with one of a stage."""
+    return docs.select(F.struct("*").alias("row"), _key().alias("key"))
+
+
 def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     dropped = stored(keys.select(F.col("doc_id").alias("key")).distinct(), "dropped")
-    return docs.withColumn("key", _key()).join(dropped, "key", "left_anti").select(docs.columns)
+    return _rows(docs).join(dropped, "key", "left_anti").select("row.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,11 +51,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     ids = stored(ids, "ids")
     groups = stored(near_duplicates(_keyed(docs)).select("doc_id", "component_id").distinct().join(ids.withColumnRenamed("key", "doc_id"), "doc_id"), "groups")
     kept = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "doc_id")).getField("doc_id").alias("kept"))
-    left = _without(docs, groups.join(kept, "component_id").where("doc_id <> kept"))
+    left = _rows(_without(docs, groups.join(kept, "component_id").where("doc_id <> kept")))
     repeated = stored(ids.where("n > 1").select("key"), "repeated")
-    left = left.withColumn("key", _key())
     once = left.join(repeated, "key", "left_anti")
-    return once.unionByName(left.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select(docs.columns)
+    return once.unionByName(left.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select("row.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
