@@ -118,10 +118,9 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Centroi
     langs = np.array([lang for lang, _ in sample])
     counts = np.frombuffer(b"".join(c for _, c in sample), "<u2").reshape(-1, FEATURES).astype(np.float32)
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
-    rows = _unit(counts * idf)
     names, centres = [], []
     for lang in sorted(set(langs)):
-        found = _cluster(rows[langs == lang], CENTROIDS_PER_LANGUAGE)
+        found = _cluster(_unit(counts[langs == lang] * idf), CENTROIDS_PER_LANGUAGE)
         names += [str(lang)] * len(found)
         centres.append(found)
     return Centroids(names, np.vstack(centres) if centres else np.zeros((0, FEATURES)), idf)
