@@ -22,7 +22,7 @@ from finmart.operators import incremental
 from finmart.plans import analytics, calendar_reports, checks, cost, history, incremental_facts, ingest
 from finmart.plans import merchant_risk, pipeline, reports, restatements
 from finmart.plans import quality_suite as quality_suite_plan
-from finmart.plans.warehouse import Warehouse
+from finmart.plans.warehouse import StagedWarehouse, Warehouse
 from finmart.schemas import RAW_TRANSACTIONS, names
 from finmart.session import new_workspace
 from finmart.sources import csv_lines
@@ -266,7 +266,7 @@ def source_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the fourteen raw, staging, dimension and fact tables (-1 if unreadable)."""
-    return checks.layer_row_counts(spark, checks.warehouse_tables(Warehouse(spark, root)))
+    return checks.layer_row_counts(spark, checks.warehouse_tables(StagedWarehouse(spark, root, _store(spark, "counted-build"))))
 
 
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -460,7 +460,7 @@ def materialize_layers(spark: SparkSession, root: str) -> DataFrame:
     """Publish raw tables, staging views and mart tables with descriptions in per-layer namespaces."""
     from finmart.plans import publish
 
-    w = Warehouse(spark, root)
+    w = StagedWarehouse(spark, root, _store(spark, "published-staging"))
     tables = {
         n: w.model(n)
         for n in (

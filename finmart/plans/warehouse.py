@@ -112,18 +112,32 @@ MODEL_NAMES = (
 )
 
 
+class StagedWarehouse(Warehouse):
+    """A warehouse that writes each staging table when it is first needed; everything built on it reads the written rows."""
+
+    def __init__(self, spark: SparkSession, root: str, store: TableStore, **kwargs) -> None:
+        super().__init__(spark, root, **kwargs)
+        self.store = store
+
+    @cached_property
+    def stg_transactions(self) -> DataFrame:
+        return self.store.write("stg_transactions", super().stg_transactions)
+
+    @cached_property
+    def stg_market_prices_with_fetch(self) -> DataFrame:
+        return self.store.write("stg_market_prices_with_fetch", super().stg_market_prices_with_fetch)
+
+    @cached_property
+    def stg_exchange_rates(self) -> DataFrame:
+        return self.store.write("stg_exchange_rates", super().stg_exchange_rates)
+
+
 def full_build(spark: SparkSession, root: str, store: TableStore, **kwargs) -> Warehouse:
     """Full refresh: write staging once, build every dimension and fact from
     the written staging, write them, and return a ``Warehouse`` whose models
     read the written tables (so later reports never recompute staging)."""
-    w = Warehouse(spark, root, **kwargs)
-    built = Warehouse(spark, root, **kwargs)
-    stored = built.__dict__
-    stored["stg_transactions"] = store.write("stg_transactions", w.stg_transactions)
-    stored["stg_market_prices_with_fetch"] = store.write("stg_market_prices_with_fetch", w.stg_market_prices_with_fetch)
-    stored["stg_exchange_rates"] = store.write("stg_exchange_rates", w.stg_exchange_rates)
-    for name in ("dim_dates", "dim_currencies", "dim_customers", "dim_merchants", "dim_securities"):
-        stored[name] = store.write(name, getattr(built, name))
-    for name in ("fact_transactions", "fact_daily_prices", "fact_exchange_rates"):
-        stored[name] = store.write(name, getattr(built, name))
+    built = StagedWarehouse(spark, root, store, **kwargs)
+    for name in MODEL_NAMES:
+        if not name.startswith("stg_"):
+            built.__dict__[name] = store.write(name, getattr(built, name))
     return built
