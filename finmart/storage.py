@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,11 +82,6 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self._latest_complete(name) is not None
 
-    def has_folder(self, name: str) -> bool:
-        """Whether anything was written under ``name``, complete or not."""
-        fs, hpath, _ = self._fs_and_path(f"{self.root}/{name}")
-        return fs.exists(hpath)
-
     def path(self, name: str) -> str | None:
         v = self._latest_complete(name)
         return None if v is None else f"{self.root}/{name}/v{v:06d}"
@@ -107,13 +103,10 @@ class TableStore:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(path)
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the table's next version and return it read back."""
         path = f"{self.root}/{name}/v{self._next_version(name):06d}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         self._schemas[name] = df.schema
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -179,8 +172,9 @@ class TableStore:
         ``part`` is an SQL expression for the name of each row's part (NULL is the part ``none``); without it the
         rows join the part without a name. All rows become visible at once, with the
         table's new version; when there is nothing to write, replace or note, an existing table stays as
-        it is, with ``keep_if_empty`` whenever there is nothing to write. ``notes`` are kept with this version and later ones. Folders written through this
-        object are deleted once the current version and ``KEPT_VERSIONS`` before it don't use them.
+        it is, with ``keep_if_empty`` whenever there is nothing to write. ``notes`` are kept with this
+        version and later ones. Folders written through this object are deleted once the current
+        version and ``KEPT_VERSIONS`` before it don't use them.
         """
         current = self._current(name)
         version = self._next_version(name)
@@ -196,7 +190,7 @@ class TableStore:
             rows.write.partitionBy(PART_COLUMN).parquet(path)
             fs, folder, _ = self._fs_and_path(path)
             found = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
-            written = {f.split("=", 1)[1]: f"{base}/{f}" for f in found}
+            written = {unquote(f.split("=", 1)[1]): f"{base}/{f}" for f in found}
         new = {p: [[folder, 0]] for p, folder in written.items()}
         added = self._read_listed(name, {"layouts": [_layout(df.schema)], "parts": new})
         if part is None and added.isEmpty():

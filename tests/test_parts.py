@@ -34,6 +34,13 @@ def test_a_change_rewrites_only_its_parts(store):
     assert [r.id for r in store.read_parts("t", ["02", "07"]).collect()] == [4]
 
 
+def test_part_names_of_any_characters(store):
+    store.change("t", frame(store, (1, "a/b: c=d%", 1.0), (2, "é", 2.0)), MONTH)
+    assert store.part_names("t") == ["a/b: c=d%", "é"]
+    store.change("t", frame(store, (3, "a/b: c=d%", 3.0)), MONTH, replaced=["a/b: c=d%"])
+    assert rows(store) == [(2, "é", 2.0), (3, "a/b: c=d%", 3.0)]
+
+
 def test_rows_appear_in_one_step(store, monkeypatch):
     store.write("t", frame(store, (1, "01", 1.0)))
     monkeypatch.setattr(store, "_publish", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
