@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from finmart.operators import incremental
 from finmart.plans import analytics, calendar_reports, checks, cost, history, incremental_facts, ingest
-from finmart.plans import merchant_risk, pipeline, reports, restatements
+from finmart.plans import fraud_signals, market_reports, merchant_risk, pipeline, quarantine, reports, restatements
 from finmart.plans import quality_suite as quality_suite_plan
 from finmart.plans.warehouse import StagedWarehouse, Warehouse
 from finmart.schemas import RAW_TRANSACTIONS, names
@@ -516,3 +516,36 @@ def query_cost_chargeback(spark: SparkSession, root: str) -> DataFrame:
     """Metered credits charged to the users whose queries ran."""
     w = Warehouse(spark, root)
     return cost.query_cost_chargeback(w.raw("wh_metering"), w.raw("query_log"))
+
+
+def auto_suspend_savings(spark: SparkSession, root: str) -> DataFrame:
+    """Running time per live compute pool under its auto-suspend setting and under 60 seconds."""
+    w = Warehouse(spark, root)
+    return cost.auto_suspend_savings(w.raw("wh_pools"), w.raw("query_log"))
+
+
+def fraud_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """Training data for fraud models: what was known about card and merchant just before each transaction."""
+    return fraud_signals.fraud_feature_table(StagedWarehouse(spark, root, _store(spark, "fraud-features")).stg_transactions)
+
+
+def fraud_rule_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts, precision and recall of the velocity, amount and distance rules at several thresholds."""
+    return fraud_signals.fraud_rule_comparison(StagedWarehouse(spark, root, _store(spark, "fraud-rules")).stg_transactions)
+
+
+def return_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of daily returns for every pair of tickers with at least 20 common dates."""
+    return market_reports.return_correlations(Warehouse(spark, root).fact_daily_prices)
+
+
+def security_returns_eur(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly return of each security in euros, split into price and currency effect."""
+    w = Warehouse(spark, root)
+    return market_reports.security_returns(w.fact_daily_prices, w.fact_exchange_rates, w.dim_securities)
+
+
+def quarantine_failed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows held back from the published facts, each with the tests it failed."""
+    store = _store(spark, "quarantine")
+    return quarantine.quarantine_failed_rows(store, StagedWarehouse(spark, root, store)).listing()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.functions.calendar import timestamp_literal
+from finmart.operators.lookup import attach_one_row
 from finmart.streaming.time import ntz_to_instant
 
 DEFAULT_PRICE_PER_CREDIT = Decimal("3.00")
@@ -150,3 +151,63 @@ def query_cost_chargeback(
         F.coalesce(credits, F.lit(0.0)).alias("credits_used"),
         (F.coalesce(credits, F.lit(0.0)) * float(price)).alias("estimated_cost_usd"),
     )
+
+
+def auto_suspend_savings(pools: DataFrame, history: DataFrame, recommended_seconds: int = SUSPEND_GOOD_MAX) -> DataFrame:
+    """How long each live pool runs under its auto-suspend setting, and under the recommended one.
+
+    A query keeps its pool running from its start until the setting's seconds after its end, or
+    for good without a setting; nothing runs beyond the last end in the history. A query adds the part
+    of its period that no earlier start of the pool covers, so periods needn't be built. The
+    latest end so far is found per pool and hour of starts, and carried over by one row per
+    hour, which spreads a busy pool over many tasks."""
+    start = F.unix_micros(ntz_to_instant(F.col("start_time")))
+    end = F.unix_micros(ntz_to_instant(F.col("end_time")))
+    queries = history.where(F.col("warehouse_name").isNotNull()).select(
+        "warehouse_name", start.alias("from"), F.greatest(start, end).alias("to"), F.floor(start / HOUR).alias("hour")
+    )
+    in_hour = Window.partitionBy("warehouse_name", "hour").orderBy("from", "to").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("warehouse_name").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = queries.groupBy("warehouse_name", "hour").agg(F.max("to").alias("last"))
+    hours = hours.select("warehouse_name", "hour", F.max("last").over(earlier).alias("carried"))
+    placed = queries.withColumn("busy_until", F.max("to").over(in_hour)).join(hours, ["warehouse_name", "hour"])
+    placed = placed.withColumn("busy_until", F.greatest("busy_until", "carried"))
+    placed = attach_one_row(placed, history.agg(F.max(end).alias("closing"))).where(F.col("from") <= F.col("closing"))
+
+    live = pools.where(F.col("deleted_on").isNull()).select(
+        F.col("name").alias("warehouse_name"), F.col("auto_suspend").cast("int").alias("auto_suspend_seconds")
+    )
+    now = F.greatest("auto_suspend_seconds", F.lit(0))
+    advised = F.least(now, F.lit(recommended_seconds))
+    now = F.when(F.col("auto_suspend_seconds").isNotNull(), now)
+    advised = F.when(F.col("auto_suspend_seconds").isNotNull(), advised).otherwise(F.lit(recommended_seconds))
+
+    def stopped(busy_until: str, setting):
+        """When a pool stops that was busy until then; NULL if it never was."""
+        after = F.coalesce(F.col(busy_until) + setting.cast("bigint") * 1_000_000, F.col("closing"))
+        return F.when(F.col(busy_until).isNotNull(), F.least(after, F.col("closing")))
+
+    def running(setting):
+        covered = F.greatest(F.col("from"), F.coalesce(stopped("busy_until", setting), F.col("from")))
+        return F.coalesce(F.sum(F.greatest(stopped("to", setting) - covered, F.lit(0))), F.lit(0))
+
+    def starts(setting):
+        before = stopped("busy_until", setting)
+        return F.count_if(F.col("from").isNotNull() & (before.isNull() | (before < F.col("from"))))
+
+    def seconds(micros: str):
+        return (F.col(micros).cast("decimal(20,0)") * F.lit("0.000001").cast("decimal(7,6)")).cast("decimal(20,6)")
+
+    totals = live.join(placed, "warehouse_name", "left").groupBy("warehouse_name", "auto_suspend_seconds").agg(
+        running(now).alias("ran"), starts(now).alias("start_count"),
+        running(advised).alias("would_run"), starts(advised).alias("recommended_start_count"),
+    )
+    return totals.select(
+        "warehouse_name",
+        "auto_suspend_seconds",
+        seconds("ran").alias("running_seconds"),
+        "start_count",
+        seconds("would_run").alias("recommended_seconds"),
+        "recommended_start_count",
+        (seconds("ran") - seconds("would_run")).cast("decimal(20,6)").alias("saved_seconds"),
+    )

@@ -576,3 +576,107 @@ FROM (SELECT card_number, CAST(year(transaction_date) AS INTEGER) AS year_number
       FROM stg_transactions WHERE card_number IS NOT NULL AND transaction_date IS NOT NULL
       GROUP BY ALL) m
 GROUP BY 1, 2, 3""")
+
+# --- fraud signals, markets, running time ------------------------------------------
+
+FRAUD_FEATURE_TABLE_SQL = _with("""
+SELECT trans_num, card_number, transaction_at, transaction_amount, count_1h, count_24h,
+       CAST(coalesce(amount_24h, 0) AS DECIMAL(20,2)) AS amount_24h,
+       CASE WHEN mean_30d <> 0 THEN transaction_amount / mean_30d END AS amount_ratio,
+       date_diff('microsecond', last_at, transaction_at) / 1e6 AS seconds_since_last,
+       CASE WHEN merchant_name IS NOT NULL THEN transaction_at = first_visit END AS is_new_merchant,
+       CASE WHEN merchant_name IS NOT NULL THEN merchant_fraud_rate END AS merchant_fraud_rate, is_fraud
+FROM (SELECT *, count(*) OVER (card RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS count_1h,
+             count(*) OVER (card RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS count_24h,
+             sum(transaction_amount) OVER (card RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW EXCLUDE GROUP)
+               AS amount_24h,
+             avg(CAST(transaction_amount AS DOUBLE)) OVER (card RANGE BETWEEN INTERVAL 720 HOUR PRECEDING AND CURRENT ROW
+               EXCLUDE GROUP) AS mean_30d,
+             max(transaction_at) OVER (card RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS last_at,
+             min(transaction_at) OVER (PARTITION BY card_number, merchant_name) AS first_visit
+      FROM (SELECT *, avg(CASE WHEN is_fraud = 1 THEN 1.0 ELSE 0.0 END) OVER (PARTITION BY merchant_name
+                     ORDER BY transaction_at RANGE BETWEEN UNBOUNDED PRECEDING
+                     AND INTERVAL '168 hours 1 microsecond' PRECEDING) AS merchant_fraud_rate
+            FROM stg_transactions WHERE transaction_at IS NOT NULL) m
+      WHERE card_number IS NOT NULL
+      WINDOW card AS (PARTITION BY card_number ORDER BY transaction_at)) f""")
+
+FRAUD_RULE_COMPARISON_SQL = _with("""
+, signals AS (
+  SELECT s.is_fraud, s.transaction_amount,
+         CASE WHEN s.card_number IS NOT NULL AND s.transaction_at IS NOT NULL THEN count(s.transaction_at) OVER (
+           PARTITION BY s.card_number ORDER BY s.transaction_at RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW)
+         END AS velocity,
+         CASE WHEN c.n >= 10 AND c.sd > 0 THEN abs(s.transaction_amount - c.m) / c.sd END AS amount,
+         2 * 6371 * asin(least(sqrt(pow(sin(radians(merchant_latitude - latitude) / 2), 2)
+           + cos(radians(latitude)) * cos(radians(merchant_latitude))
+             * pow(sin(radians(merchant_longitude - longitude) / 2), 2)), 1)) AS distance
+  FROM stg_transactions s
+  LEFT JOIN (SELECT card_number, count(*) AS n, avg(CAST(transaction_amount AS DOUBLE)) AS m,
+                    stddev_samp(CAST(transaction_amount AS DOUBLE)) AS sd
+             FROM stg_transactions WHERE transaction_amount IS NOT NULL GROUP BY 1) c ON s.card_number = c.card_number)
+SELECT rule_name, threshold, count(is_alert) AS alert_count, count(is_alert) FILTER (WHERE is_fraud = 1) AS fraud_count,
+       CAST(coalesce(sum(transaction_amount) FILTER (WHERE is_alert AND is_fraud = 1), 0) AS DECIMAL(20,2)) AS fraud_amount,
+       round(count(is_alert) FILTER (WHERE is_fraud = 1) / nullif(count(is_alert), 0), 6) AS alert_precision,
+       round(count(is_alert) FILTER (WHERE is_fraud = 1) / nullif(count(*) FILTER (WHERE is_fraud = 1), 0), 6) AS fraud_recall
+FROM (SELECT r.rule_name, r.threshold, s.is_fraud, s.transaction_amount,
+             CASE WHEN CASE r.rule_name WHEN 'velocity' THEN s.velocity WHEN 'amount' THEN s.amount ELSE s.distance END
+                       >= r.threshold THEN true END AS is_alert
+      FROM (VALUES ('velocity', 2), ('velocity', 3), ('velocity', 5), ('velocity', 10), ('amount', 2), ('amount', 3),
+                   ('amount', 4), ('amount', 5), ('distance', 50), ('distance', 100), ('distance', 200), ('distance', 500))
+           r(rule_name, threshold) LEFT JOIN signals s ON true) x
+GROUP BY rule_name, threshold""")
+
+RETURN_CORRELATIONS_SQL = _with("""
+SELECT a.ticker_symbol AS ticker_a, b.ticker_symbol AS ticker_b, count(*) AS common_days,
+       CASE WHEN min(a.daily_return) < max(a.daily_return) AND min(b.daily_return) < max(b.daily_return)
+            THEN round(corr(a.daily_return, b.daily_return), 6) END AS correlation
+FROM fact_daily_prices a JOIN fact_daily_prices b ON a.price_date = b.price_date AND a.ticker_symbol < b.ticker_symbol
+WHERE a.daily_return IS NOT NULL AND b.daily_return IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) >= 20""")
+
+SECURITY_RETURNS_EUR_SQL = _with("""
+, months AS (
+  SELECT p.*, s.trading_currency,
+         CASE WHEN s.trading_currency = 'EUR' THEN 1 ELSE
+           (SELECT CAST(arg_max(r.exchange_rate, r.rate_date) AS DOUBLE) FROM fact_exchange_rates r
+            WHERE r.base_currency = 'EUR' AND r.target_currency = s.trading_currency AND r.exchange_rate > 0
+              AND r.rate_date <= p.month_end_date) END AS rate
+  FROM (SELECT ticker_symbol, CAST(year(price_date) AS INTEGER) AS year_number, CAST(month(price_date) AS INTEGER) AS month_number,
+               max(price_date) AS month_end_date, arg_max(close_price, price_date) AS close_price
+        FROM fact_daily_prices WHERE close_price > 0 AND price_date IS NOT NULL GROUP BY 1, 2, 3) p
+  LEFT JOIN dim_securities s ON p.ticker_symbol IS NOT DISTINCT FROM s.ticker_symbol)
+SELECT ticker_symbol, year_number, month_number, month_end_date, trading_currency, close_price, close_price / rate AS close_eur,
+       round(CAST(close_price AS DOUBLE) / lag(close_price) OVER w - 1, 6) AS price_return,
+       round(lag(rate) OVER w / rate - 1, 6) AS currency_return,
+       round((close_price / rate) / lag(close_price / rate) OVER w - 1, 6) AS return_eur
+FROM months WINDOW w AS (PARTITION BY ticker_symbol ORDER BY year_number, month_number)""")
+
+AUTO_SUSPEND_SAVINGS_SQL = """
+WITH settings AS (
+  SELECT name, auto_suspend, false AS advised, greatest(auto_suspend, 0) AS s FROM wh_pools
+  WHERE deleted_on IS NULL AND auto_suspend IS NOT NULL
+  UNION ALL SELECT name, auto_suspend, false, NULL FROM wh_pools WHERE deleted_on IS NULL AND auto_suspend IS NULL
+  UNION ALL SELECT name, auto_suspend, true, least(greatest(coalesce(auto_suspend, 60), 0), 60) FROM wh_pools
+  WHERE deleted_on IS NULL),
+periods AS (
+  SELECT name, advised, q.start_time AS a,
+         least(coalesce(greatest(q.start_time, q.end_time) + to_seconds(s), g.last_end), g.last_end) AS b
+  FROM settings JOIN query_log q ON q.warehouse_name = name, (SELECT max(end_time) AS last_end FROM query_log) g
+  WHERE q.start_time <= g.last_end),
+islands AS (
+  SELECT name, advised, min(a) AS a, max(b) AS b FROM (
+    SELECT *, sum(opens) OVER (PARTITION BY name, advised ORDER BY a, b ROWS UNBOUNDED PRECEDING) AS island FROM (
+      SELECT *, CASE WHEN a <= max(b) OVER (PARTITION BY name, advised ORDER BY a, b
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 0 ELSE 1 END AS opens
+      FROM periods) o) i
+  GROUP BY name, advised, island),
+totals AS (
+  SELECT s.name, s.auto_suspend, s.advised, count(i.a) AS n,
+         CAST(coalesce(sum(date_diff('microsecond', i.a, i.b)), 0) AS DECIMAL(20,0)) AS micros
+  FROM settings s LEFT JOIN islands i ON i.name = s.name AND i.advised = s.advised GROUP BY 1, 2, 3)
+SELECT t.name AS warehouse_name, t.auto_suspend AS auto_suspend_seconds,
+       CAST(t.micros * 0.000001 AS DECIMAL(20,6)) AS running_seconds, t.n AS start_count,
+       CAST(r.micros * 0.000001 AS DECIMAL(20,6)) AS recommended_seconds, r.n AS recommended_start_count,
+       CAST((t.micros - r.micros) * 0.000001 AS DECIMAL(20,6)) AS saved_seconds
+FROM totals t JOIN totals r ON r.name = t.name AND r.advised AND NOT t.advised"""

@@ -20,6 +20,11 @@ CASES = [
     ("resume_date_global", sql.RESUME_DATE_GLOBAL_SQL),
     ("backfill_windows", sql.BACKFILL_WINDOWS_SQL),
     ("card_spend_profile", sql.CARD_SPEND_PROFILE_SQL),
+    ("fraud_feature_table", sql.FRAUD_FEATURE_TABLE_SQL),
+    ("fraud_rule_comparison", sql.FRAUD_RULE_COMPARISON_SQL),
+    ("return_correlations", sql.RETURN_CORRELATIONS_SQL),
+    ("security_returns_eur", sql.SECURITY_RETURNS_EUR_SQL),
+    ("auto_suspend_savings", sql.AUTO_SUSPEND_SAVINGS_SQL),
 ]
 
 
