@@ -12,16 +12,17 @@ folder of the shared checkpoint root first and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import datetime as dt
+from contextlib import suppress
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finmart.operators import incremental
 from finmart.plans import analytics, calendar_reports, checks, cost, history, incremental_facts, ingest
 from finmart.plans import fraud_signals, market_reports, merchant_risk, pipeline, quarantine, reports, restatements
 from finmart.plans import quality_suite as quality_suite_plan
+from finmart.plans.run_log import RUN_LOG_TABLE
 from finmart.plans.warehouse import StagedWarehouse, Warehouse
 from finmart.schemas import RAW_TRANSACTIONS, names
 from finmart.session import new_workspace
@@ -440,11 +441,9 @@ def quality_suite(spark: SparkSession, root: str) -> DataFrame:
     return quality_suite_plan.run_suite(tables, persist=False)
 
 
-def daily_full_run(spark: SparkSession, root: str) -> DataFrame:
-    """The summary of the daily job over the landed inputs: rows per table, warnings, and whether a model or test failed."""
+def _daily_run(spark: SparkSession, root: str, store: TableStore) -> pipeline.DailyRunResult:
     w = Warehouse(spark, root)
-    store = _store(spark, "daily-run")
-    result = pipeline.daily_full_run(
+    return pipeline.daily_full_run(
         spark,
         store,
         w.raw("card_txn_files"),
@@ -453,7 +452,21 @@ def daily_full_run(spark: SparkSession, root: str) -> DataFrame:
         w.currency_codes,
         initial_rates=w.raw("fx_rates"),
     )
-    return result.summary
+
+
+def daily_full_run(spark: SparkSession, root: str) -> DataFrame:
+    """The summary of the daily job over the landed inputs: rows per table, warnings, and whether a model or test failed."""
+    summary = _daily_run(spark, root, _store(spark, "daily-run")).summary
+    return summary.select("table_name", "row_count", "run_status", "run_failed")
+
+
+def daily_run_log(spark: SparkSession, root: str) -> DataFrame:
+    """The log of a first daily run and of a second one over the same deliveries, failed runs included."""
+    store = _store(spark, "logged-runs")
+    for _ in range(2):
+        with suppress(pipeline.LoadError):
+            _daily_run(spark, root, store)
+    return store.read(RUN_LOG_TABLE)
 
 
 def materialize_layers(spark: SparkSession, root: str) -> DataFrame:

@@ -71,7 +71,9 @@ def test_daily_run_twice_changes_nothing(spark):
     second = pipeline.daily_full_run(*args)
     after = {n: sorted(map(tuple, store.read(n).collect()), key=repr) for n in before}
     assert before == after
-    assert sorted(map(tuple, first.summary.collect())) == sorted(map(tuple, second.summary.collect()))
+    tables = [sorted(map(tuple, run.summary.drop("duration_seconds").collect())) for run in (first, second)]
+    assert tables[0] == tables[1]
+    assert all(r.duration_seconds > 0 for r in second.summary.collect())
     statuses = {r.run_status for r in second.summary.collect()}
     assert len(statuses) == 1
     assert {r.run_failed for r in second.summary.collect()} == {not second.tests.where("NOT passed").isEmpty()}
