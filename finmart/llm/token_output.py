@@ -41,12 +41,13 @@ def build_index(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Level by level, each key that is alone at its hashed bit takes that bit;
     the others go on to the next level. A key's slot is the number of set bits
     before its own, so the slots are 0..n-1 without gaps. Every level is
-    twice as wide as its keys; its width stands before its bits.
+    twice as wide as its keys or more. Its width stands before its bits, which are 64-bit words, and
+    these before the number of set bits ahead of each word, in this level and earlier ones.
     """
     left = np.arange(len(keys))
-    words: list[np.ndarray] = []
+    parts: list[np.ndarray] = []
     order: list[np.ndarray] = []
-    level = 0
+    level = placed = 0
     while len(left):
         width = max(64, 1 << int(2 * len(left) - 1).bit_length())
         at = _bit(keys[left], level, width)
@@ -54,29 +55,33 @@ def build_index(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         bits = np.zeros(width, np.uint8)
         bits[at[alone]] = 1
         order.append(left[alone][np.argsort(at[alone])])
-        words += [np.array([width], "<u4").view(np.uint8), np.packbits(bits, bitorder="little")]
-        left, level = left[~alone], level + 1
+        ahead = np.cumsum(bits.reshape(-1, 64).sum(axis=1, dtype=np.int64))
+        ahead = placed + np.concatenate([[0], ahead[:-1]])
+        parts += [np.array([width], "<u4"), np.packbits(bits, bitorder="little"), ahead.astype("<u4")]
+        left, level, placed = left[~alone], level + 1, placed + int(alone.sum())
     slots = np.concatenate(order) if order else np.zeros(0, np.int64)
-    levels = np.concatenate(words) if words else np.zeros(0, np.uint8)
+    levels = np.concatenate([p.view(np.uint8) for p in parts]) if parts else np.zeros(0, np.uint8)
     return levels, slots.astype("<u4"), _fingerprint(keys[slots])
 
 
 def find_in_index(levels: bytes, slots: bytes, fingerprints: bytes, keys: np.ndarray) -> np.ndarray:
-    """The number of each key in the segment, -1 for keys that it doesn't hold (but for one in 2^32)."""
+    """The number of each key in the segment, -1 for keys that it doesn't hold (but for one in 2^32).
+
+    A key reads one word and one count per level that it reaches, two levels on average, however large the segment is.
+    """
     found = np.full(len(keys), -1, np.int64)
     open_keys = np.arange(len(keys))
-    at = before = level = 0
-    raw = np.frombuffer(levels, np.uint8)
-    while at < len(raw) and len(open_keys):
-        width = int(raw[at : at + 4].view("<u4")[0])
-        bits = np.unpackbits(raw[at + 4 : at + 4 + width // 8], bitorder="little")
-        ranks = np.cumsum(bits)
+    at = level = 0
+    while at < len(levels) and len(open_keys):
+        width = int(np.frombuffer(levels, "<u4", 1, at)[0])
+        words = np.frombuffer(levels, "<u8", width // 64, at + 4)
+        ahead = np.frombuffer(levels, "<u4", width // 64, at + 4 + width // 8)
         bit = _bit(keys[open_keys], level, width)
-        hit = bits[bit] == 1
-        found[open_keys[hit]] = before + ranks[bit[hit]] - 1
+        word, mask = words[bit >> 6], np.uint64(1) << (bit & 63).astype(np.uint64)
+        hit = (word & mask) != 0
+        found[open_keys[hit]] = ahead[bit[hit] >> 6] + np.bitwise_count(word[hit] & (mask[hit] - np.uint64(1)))
         open_keys = open_keys[~hit]
-        before += int(ranks[-1])
-        at, level = at + 4 + width // 8, level + 1
+        at, level = at + 4 + width // 8 + width // 16, level + 1
     hit = np.flatnonzero(found >= 0)
     right = np.frombuffer(fingerprints, "<u4")[found[hit]] == _fingerprint(keys[hit])
     found[hit[~right]] = -1
@@ -251,10 +256,9 @@ def fetch_documents(spark: SparkSession, path: str, keys: list[int]) -> DataFram
             for row in batch.to_pylist():
                 near = wanted[np.searchsorted(wanted, row["first_key"]) : np.searchsorted(wanted, row["last_key"], "right")]
                 number = find_in_index(row["levels"], row["slots"], row["fingerprints"], near)
-                ends = np.concatenate([[0], np.frombuffer(row["ends"], "<i8")])
-                ids = np.frombuffer(row["payload"], f"<u{row['id_bytes']}").astype(np.int64)
+                ends, ids = np.frombuffer(row["ends"], "<i8"), np.frombuffer(row["payload"], f"<u{row['id_bytes']}")
                 there = number >= 0
-                found = [ids[ends[i] : ends[i + 1]] for i in number[there]]
+                found = [ids[ends[i - 1] if i else 0 : ends[i]].astype(np.int64) for i in number[there]]
                 yield pa.RecordBatch.from_arrays([pa.array(near[there]), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "ids"])
 
     if not len(wanted):
