@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +24,10 @@ from finmart.llm.batches import mapped
 from finmart.llm.words import mix, word_chunks
 
 SEGMENT_TOKENS = 1 << 20
-# Words that an encoder remembers before it starts anew, and words it encodes at a time.
+# Words that an encoder remembers before it starts anew, words it encodes at a time, and words it joins into a line for that.
 KNOWN_WORDS = 1 << 20
 WORDS_AT_ONCE = 1 << 13
+WORDS_IN_LINE = 1 << 8
 _SCHEMA = (
     "shard int, segment int, first_key long, last_key long, start long, n_tokens long, id_bytes int,"
     " keys binary, ends binary, levels binary, slots binary, fingerprints binary, payload binary"
@@ -120,15 +120,22 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        """Add distinct new words, in the order of their hashes."""
-        lengths: list[int] = []
+        """Add distinct new words, in the order of their hashes.
+
+        Encoding lines of words costs little more than half of encoding them one by one. A
+        token belongs to the word that it starts in.
+        """
+        lengths = [np.zeros(0, np.int64)]
         found = [self.ids]
         for a in range(0, len(words), WORDS_AT_ONCE):
-            encoded = self.tokenizer.encode_batch_fast(words[a : a + WORDS_AT_ONCE], add_special_tokens=False)
-            ids = [e.ids for e in encoded]
-            lengths += map(len, ids)
-            found.append(np.fromiter(chain.from_iterable(ids), np.uint32))
-        length = np.array(lengths, np.int64)
+            lines = [words[i : i + WORDS_IN_LINE] for i in range(a, min(a + WORDS_AT_ONCE, len(words)), WORDS_IN_LINE)]
+            encoded = self.tokenizer.encode_batch([" ".join(line) for line in lines], add_special_tokens=False)
+            for line, tokens in zip(lines, encoded):
+                ends = np.cumsum([len(word) + 1 for word in line])
+                starts = np.fromiter((start for start, _ in tokens.offsets), np.int64)
+                lengths.append(np.bincount(np.searchsorted(ends, starts, "right"), minlength=len(line)))
+                found.append(np.array(tokens.ids, np.uint32))
+        length = np.concatenate(lengths)
         at = len(self.ids) + np.cumsum(length) - length
         self.ids = np.concatenate(found)
         place = np.searchsorted(self.known, hashes)
