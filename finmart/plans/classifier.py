@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from finmart.plans.analytics import great_circle_km
 from finmart.plans.dimensions import DEFAULT_AS_OF
+from finmart.storage import TableStore
 
 NUMERIC_FEATURES_ALL = [
     "log_amount",
@@ -80,8 +81,16 @@ def _holdout(trans_num: str = "trans_num"):
     return bucket < int(HOLDOUT_SHARE * 1000)
 
 
-def train_and_score(stg: DataFrame, as_of: dt.date = DEFAULT_AS_OF, max_iter: int = 50) -> FraudModel:
+def train_and_score(
+    stg: DataFrame, as_of: dt.date = DEFAULT_AS_OF, max_iter: int = 50, store: TableStore | None = None
+) -> FraudModel:
+    """Train on the labelled rows and score all of them.
+
+    Training, evaluation and scoring each pass over the features; with a ``store`` they are
+    written there first, so that staging runs once."""
     feats = features(stg, as_of).withColumn("in_holdout", _holdout())
+    if store is not None:
+        feats = store.write("fraud_classifier_features", feats)
     labelled = feats.where(F.col("is_fraud").isin(0, 1)).withColumn("label", F.col("is_fraud").cast("double"))
     train = labelled.where(~F.col("in_holdout"))
     # Balance the classes: each class carries half of the total weight.
