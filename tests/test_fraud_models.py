@@ -1,12 +1,37 @@
-"""The fraud classifier reads its features from one written table."""
+"""Fraud features and classifier: long pauses, and how often the transactions are read."""
 
 from __future__ import annotations
 
-from finmart.plans import classifier
+import datetime as dt
+from decimal import Decimal
+
+from finmart.plans import classifier, fraud_signals
 from finmart.plans.warehouse import Warehouse
 from finmart.storage import TableStore
 from tests.conftest import data_root
 
+STAGED = (
+    "trans_num string, card_number decimal(20,0), transaction_at timestamp_ntz, transaction_amount decimal(10,2), "
+    "merchant_name string, is_fraud int"
+)
+
+
+def test_features_after_a_pause_and_without_copies_of_rows(spark):
+    start = dt.datetime(2020, 1, 1)
+    # Made-up purchases: days after the start, amount, merchant, fraud.
+    bought = [(0, 10, "a", 1), (29.99, 30, "b", 0), (30.01, 40, "a", 0), (200, 5, "b", 0), (200, 6, None, 0)]
+    rows = [(str(i), Decimal(7), start + dt.timedelta(days=d), Decimal(x), m, f) for i, (d, x, m, f) in enumerate(bought)]
+    table = fraud_signals.fraud_feature_table(spark.createDataFrame(rows, STAGED))
+    got = {r.trans_num: r for r in table.collect()}
+    day = 86400
+    assert [got[n].seconds_since_last for n in "01234"] == [None, 29.99 * day, 0.02 * day, 169.99 * day, 169.99 * day]
+    assert [got[n].count_1h for n in "01234"] == [0, 0, 1, 0, 0]
+    assert [got[n].amount_ratio for n in "01234"] == [None, 3.0, 40 / 30, None, None]
+    assert [got[n].is_new_merchant for n in "01234"] == [True, True, False, False, None]
+    assert [got[n].merchant_fraud_rate for n in "01234"] == [None, None, 1.0, 0.0, None]
+    # A window is read from running totals; no transaction is repeated for each of them.
+    assert "Generate" not in table._jdf.queryExecution().optimizedPlan().toString()
+
 
 def test_classifier_scores_from_features_written_once(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "model"))
