@@ -56,6 +56,7 @@ def test_a_load_leaves_other_months_alone(spark, codes, tmp_path):
     assert {p for p in before if after.get(p) != before[p]} == {"2020-03", "2020-11", "2020-12"}
     assert_same_rows(got.collect(), facts.transactions_to_fact(spark, staging.stage_transactions(raw), codes).collect())
     path = store.path("fact_transactions")
+    assert spark.read.parquet(f"{path}/rows").count() == len(second)  # December's other row isn't written again
     incremental_facts.transactions_run(spark, store, raw, codes)
     assert store.path("fact_transactions") == path
 
