@@ -37,11 +37,11 @@ class Quarantine:
         )
 
 
-def with_failed_tests(w: Warehouse, name: str, as_of: dt.date = checks.DEFAULT_CHECK_AS_OF) -> DataFrame:
+def with_failed_tests(store: TableStore, w: Warehouse, name: str, as_of: dt.date = checks.DEFAULT_CHECK_AS_OF) -> DataFrame:
     """A fact's rows with the names of the row tests that each one fails.
 
-    Foreign keys are reduced to distinct values before they are compared with their dimension;
-    the rows then meet only the keys without a parent."""
+    Foreign keys are reduced to distinct values before they are compared with their dimension. Keys without
+    a parent are written first: their size is then known, and the fact isn't shuffled to meet a few of them."""
     fact, spec = w.model(name), DECLARED_TESTS[name]
     tests = {f"not_null__{name}__{c}": F.col(c).isNull() for c in spec["not_null"]}
     tests |= {f"accepted_values__{name}__{c}": ~F.col(c).isin(values) for c, values in spec.get("accepted_values", {}).items()}
@@ -49,6 +49,7 @@ def with_failed_tests(w: Warehouse, name: str, as_of: dt.date = checks.DEFAULT_C
     for c, (parent, key) in spec["relationships"].items():
         parents = w.model(parent).select(F.col(key).alias(f"__{c}"))
         orphans = fact.select(F.col(c).alias(f"__{c}")).where(F.col(f"__{c}").isNotNull()).distinct().join(parents, f"__{c}", "left_anti")
+        orphans = store.write(f"{name}_{c}_orphans", orphans)
         marked = marked.join(orphans, F.col(c) == F.col(f"__{c}"), "left")
         tests[f"relationships__{name}__{c}"] = F.col(f"__{c}").isNotNull()
     if name == "fact_transactions":
@@ -67,7 +68,7 @@ def quarantine_failed_rows(store: TableStore, w: Warehouse) -> Quarantine:
     Values of clean rows stay as they are: returns and rate changes aren't computed anew."""
     clean, held = {}, {}
     for name in ROW_KEYS:
-        tested = store.write(f"{name}_tested", with_failed_tests(w, name))
+        tested = store.write(f"{name}_tested", with_failed_tests(store, w, name))
         clean[name] = store.write(name, tested.where(F.size(FAILED) == 0).drop(FAILED))
         held[name] = store.write(f"{name}_quarantine", tested.where(F.size(FAILED) > 0))
     return Quarantine(clean, held)

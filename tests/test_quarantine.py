@@ -42,7 +42,8 @@ def test_held_rows_are_those_that_the_suite_counts(spark, tmp_path, scale):
         last = F.col("price_date") == prices.agg(F.max("price_date")).first()[0]
         w.fact_daily_prices = store.write("odd_prices", prices.withColumn("close_price", F.when(~last, F.col("close_price"))))
     facts = {name: getattr(w, name) for name in ROW_KEYS}
-    found = quarantine_failed_rows(TableStore(spark, str(tmp_path / "quarantine")), w)
+    found = quarantine_failed_rows(kept := TableStore(spark, str(tmp_path / "quarantine")), w)
+    assert kept.exists("fact_transactions_merchant_key_orphans")  # of known size before the fact meets them
     listed = found.listing().collect()
     assert listed
     assert Counter(r.test_name for r in listed) == _failing(w, facts)
