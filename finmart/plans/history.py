@@ -9,6 +9,8 @@ and not all earlier ones.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from finmart.functions.calendar import timestamp_literal
 from finmart.operators.scd2 import EmptySnapshotSource, point_in_time, scd2_apply
 from finmart.plans import dimensions, staging
+from finmart.plans.incremental_facts import by_load
 from finmart.schemas import SNAP_CUSTOMERS, names
 from finmart.storage import TableStore
 
@@ -50,23 +53,43 @@ def snapshot_run(store: TableStore, stg_transactions: DataFrame, run_ts: dt.date
     return _compare(store, _card_rows(stg_transactions), run_ts, name)
 
 
+def _searched(seen: DataFrame, cards: DataFrame) -> DataFrame:
+    """The row that describes each of ``cards``, from all raw rows ``seen`` that share a transaction number with theirs."""
+    theirs = seen.join(cards, F.col("cc_num") == F.col("card_number"), "left_semi").select(F.col("trans_num").alias("again")).distinct()
+    versions = seen.join(theirs, F.col("trans_num").eqNullSafe(F.col("again")), "left_semi")
+    return _card_rows(staging.stage_transactions(versions)).join(cards, "card_number", "left_semi")
+
+
+def loaded_cards(loaded: DataFrame) -> DataFrame:
+    """The row that describes each card of the raw rows ``loaded``, without staging them all.
+
+    The best row of a card counts if it is the version of its transaction that staging keeps. Only where it
+    isn't, the card's transactions are staged."""
+    best = _card_rows(staging.clean_transactions(loaded)).persist()
+    numbers = best.select(F.col("trans_num").alias("again")).distinct()
+    versions = loaded.join(numbers, F.col("trans_num").eqNullSafe(F.col("again")), "left_semi")
+    kept = staging.stage_transactions(versions).select(*[F.col(c).alias(f"__{c}") for c in best.columns])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in best.columns])
+    sure = best.join(kept, same, "left_semi").persist()
+    others = best.join(sure, "card_number", "left_anti").select("card_number").persist()
+    return sure if others.isEmpty() else sure.unionByName(_searched(loaded, others))
+
+
 def described_cards(before: DataFrame, loaded: DataFrame, seen: DataFrame) -> DataFrame:
     """The row that describes each card after the raw rows ``loaded``, given those ``before`` them.
 
     A later load describes a card better, so cards with new rows take one of these and others keep
     theirs. A kept row goes when its transaction is loaded again for another card; then an
     older transaction describes the card. Only for such cards all rows ``seen`` so far are searched."""
-    staged = staging.stage_transactions(loaded).persist()
-    new = _card_rows(staged)
+    new = loaded_cards(loaded).persist()
     old = before.join(new.select("card_number"), "card_number", "left_anti")
-    again = staged.select(F.col("trans_num").alias("again")).distinct()
+    numbers = old.select(F.col("trans_num").alias("again")).distinct()
     replaced = F.col("trans_num").eqNullSafe(F.col("again"))
+    again = loaded.select("trans_num").join(numbers, replaced, "left_semi").select(F.col("trans_num").alias("again")).distinct().persist()
     moved = old.join(again, replaced, "left_semi").select("card_number").persist()
     result = new.unionByName(old.join(again, replaced, "left_anti"))
     if not moved.isEmpty():
-        theirs = seen.join(moved, F.col("cc_num") == F.col("card_number"), "left_semi").select(F.col("trans_num").alias("again")).distinct()
-        older = _card_rows(staging.stage_transactions(seen.join(theirs, replaced, "left_semi")))
-        result = result.unionByName(older.join(moved, "card_number", "left_semi"))
+        result = result.unionByName(_searched(seen, moved))
     return result
 
 
@@ -81,7 +104,7 @@ def snapshot_day(store: TableStore, raw: DataFrame, run_ts: dt.datetime, name: s
         loaded = seen.where(F.col("_loaded_at") > timestamp_literal(upto))
         rows = described_cards(store.read(cards), loaded, seen)
     else:
-        rows = _card_rows(staging.stage_transactions(seen))
+        rows = loaded_cards(seen)
     held = store.part_names(cards)
     store.change(cards, rows, replaced=held, notes={"upto": run_ts.isoformat()})
     rows = store.read(cards)
@@ -105,6 +128,7 @@ def replay_snapshots(store: TableStore, raw: DataFrame, name: str = SNAP_CUSTOME
     """Replay the daily snapshot over the load history: each run sees the
     rows loaded up to its time."""
     out = store.read_or_none(name)
+    raw = by_load(store, raw, name)
     for t in daily_run_times(raw):
         out = snapshot_day(store, raw, t, name)
     return out

@@ -92,3 +92,26 @@ def test_batches_merge_once_and_in_any_grouping(spark, codes, tmp_path):
     assert os.path.basename(store.path("fact_transactions")) == version
     merge_batch(store, batch, ["another query", 2], codes)
     assert_same_rows(store.read("fact_transactions").collect(), want)
+
+
+def test_a_card_is_described_as_by_staging_everything(spark):
+    for seed in (4, 5):
+        raw = made_up_loads(spark, seed)
+        assert_same_rows(history.loaded_cards(raw).collect(), history._card_rows(staging.stage_transactions(raw)).collect())
+
+
+def test_a_batch_writes_only_its_own_versions(spark, codes, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    merge_batch(store, spark.createDataFrame([raw_row(f"t{i}", 1, DAYS[0]) for i in range(5)], SCHEMA), ["query", 0], codes)
+    merge_batch(store, spark.createDataFrame([raw_row("t1", 2, DAYS[1])], SCHEMA), ["query", 1], codes)
+    for name in ("fact_transactions", "fact_transactions_versions"):
+        assert spark.read.parquet(f"{store.path(name)}/rows").count() == 1 and store.read(name).count() == 5
+
+
+def test_a_merge_follows_new_columns_without_rewriting(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.change("t", spark.createDataFrame([("a", "01", "1"), ("b", "01", "2")], "id string, month string, old string"), "month")
+    new = spark.createDataFrame([("a", "02", 3)], "id string, month string, new int")
+    got = incremental_facts.merge_by_key(store, "t", new, ["id"], "month")
+    assert sorted(map(tuple, got.collect())) == [("a", "02", 3), ("b", "01", None)]
+    assert spark.read.parquet(f"{store.path('t')}/rows").count() == 1
