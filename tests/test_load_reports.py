@@ -12,6 +12,7 @@ from finmart.plans import ingest, pipeline
 from finmart.plans.warehouse import Warehouse
 from finmart.schemas import RAW_RATES, RAW_TRANSACTIONS
 from finmart.sources import csv_files
+from finmart.sources.csv_lines import parse_transaction_files
 from finmart.storage import TableStore
 from finmart.streaming.fact_stream import run_fact_stream
 from tests.conftest import data_root
@@ -118,3 +119,22 @@ def test_files_with_line_breaks_in_fields(spark, tmp_path, monkeypatch):
     got = {r.trans_num: (r.street, r.amt) for r in loaded.table.collect()}
     assert got == {str(i): (s, i + 0.5) for i, s in enumerate(streets)} | {"w": ("x\r\ny", None), "z": ("last", None)}
     assert loaded.rows_loaded == 7
+
+
+def test_records_over_the_ends_of_splits(spark, tmp_path):
+    """A made-up delivery, read in splits that are shorter than its records; its text isn't shuffled to join it with facts on its files."""
+    rows = [(str(i), "\n".join("é" * (i % 7) for _ in range(i % 5 + 1))) for i in range(60)]
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "fraud.csv").write_bytes(("trans_num,street\n" + "".join(f'{i},"s{s}"\n' for i, s in rows)).encode())
+    conf = {"spark.sql.files.maxPartitionBytes": "37", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        parsed = parse_transaction_files(csv_files.landed_records(spark, str(tmp_path / "landing")), dt.datetime(2021, 1, 1))
+        assert "SortMergeJoin" not in parsed._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r.trans_num, r.street) for r in parsed.select("trans_num", "street").collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == sorted((i, f"s{s}") for i, s in rows)
