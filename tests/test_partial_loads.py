@@ -115,3 +115,28 @@ def test_a_merge_follows_new_columns_without_rewriting(spark, tmp_path):
     got = incremental_facts.merge_by_key(store, "t", new, ["id"], "month")
     assert sorted(map(tuple, got.collect())) == [("a", "02", 3), ("b", "01", None)]
     assert spark.read.parquet(f"{store.path('t')}/rows").count() == 1
+
+
+def test_a_replay_opens_the_table_once_for_each_load(spark, codes, tmp_path, monkeypatch):
+    opened = []
+    listed = TableStore._read_listed
+    monkeypatch.setattr(TableStore, "_read_listed", lambda self, name, *args, **kw: opened.append(name) or listed(self, name, *args, **kw))
+    raw = made_up_loads(spark, 6)
+    got = incremental_facts.replay_transactions(spark, TableStore(spark, str(tmp_path)), raw, codes)
+    # The rows of each load as they are written, the stored rows before all loads but the first, and the result.
+    assert len(opened) == len(DAYS) + len(DAYS) - 1 + 1
+    assert_same_rows(got.collect(), facts.transactions_to_fact(spark, staging.stage_transactions(raw), codes).collect())
+
+
+def test_merges_and_reads_shuffle_no_file_paths(spark, codes, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+    found = []
+    change = TableStore.change
+    monkeypatch.setattr(TableStore, "change", lambda self, *args, **kw: found.append(kw.get("outdated")) or change(self, *args, **kw))
+    for rows in ([("a", "01"), ("b", "01")], [("a", "02")]):
+        table = incremental_facts.merge_by_key(store, "t", spark.createDataFrame(rows, "id string, month string"), ["id"], "month")
+    for df in (found[-1], table):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        join = next(i for i, line in enumerate(plan.splitlines()) if "Join " in line)
+        assert "file_path" not in plan.splitlines()[join] and "substring_index" in "".join(plan.splitlines()[join:])
+    assert sorted(map(tuple, table.collect())) == [("a", "02"), ("b", "01")]
