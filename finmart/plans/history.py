@@ -25,6 +25,8 @@ from finmart.storage import TableStore
 SNAP_CUSTOMERS_TABLE = "snap_customers"
 HISTORY_PART = "IF(valid_to IS NULL, 'open', date_format(valid_to, 'yyyy-MM'))"
 TRACKED_COLUMNS = ["city", "state", "zip_code", "job"]
+# What says, of a fact row, whose attributes it gets and as of when.
+LOADED_COLUMNS = ["transaction_key", "trans_num", "card_number", "_source_loaded_at"]
 SNAPSHOT_COLUMNS = ["card_number", *dimensions.CUSTOMER_ATTRIBUTES, "_source_loaded_at"]
 
 
@@ -53,9 +55,16 @@ def snapshot_run(store: TableStore, stg_transactions: DataFrame, run_ts: dt.date
     return _compare(store, _card_rows(stg_transactions), run_ts, name)
 
 
+def _computed(rows: DataFrame) -> DataFrame:
+    """``rows``, kept and computed now: joins with them then know their size, and while it is small the other side isn't shuffled."""
+    rows = rows.persist()
+    rows.count()
+    return rows
+
+
 def _searched(seen: DataFrame, cards: DataFrame) -> DataFrame:
     """The row that describes each of ``cards``, from all raw rows ``seen`` that share a transaction number with theirs."""
-    theirs = seen.join(cards, F.col("cc_num") == F.col("card_number"), "left_semi").select(F.col("trans_num").alias("again")).distinct()
+    theirs = _computed(seen.join(cards, F.col("cc_num") == F.col("card_number"), "left_semi").select(F.col("trans_num").alias("again")).distinct())
     versions = seen.join(theirs, F.col("trans_num").eqNullSafe(F.col("again")), "left_semi")
     return _card_rows(staging.stage_transactions(versions)).join(cards, "card_number", "left_semi")
 
@@ -65,13 +74,13 @@ def loaded_cards(loaded: DataFrame) -> DataFrame:
 
     The best row of a card counts if it is the version of its transaction that staging keeps. Only where it
     isn't, the card's transactions are staged."""
-    best = _card_rows(staging.clean_transactions(loaded)).persist()
+    best = _computed(_card_rows(staging.clean_transactions(loaded)))
     numbers = best.select(F.col("trans_num").alias("again")).distinct()
     versions = loaded.join(numbers, F.col("trans_num").eqNullSafe(F.col("again")), "left_semi")
     kept = staging.stage_transactions(versions).select(*[F.col(c).alias(f"__{c}") for c in best.columns])
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in best.columns])
-    sure = best.join(kept, same, "left_semi").persist()
-    others = best.join(sure, "card_number", "left_anti").select("card_number").persist()
+    sure = _computed(best.join(kept, same, "left_semi"))
+    others = _computed(best.join(sure, "card_number", "left_anti").select("card_number"))
     return sure if others.isEmpty() else sure.unionByName(_searched(loaded, others))
 
 
@@ -81,12 +90,13 @@ def described_cards(before: DataFrame, loaded: DataFrame, seen: DataFrame) -> Da
     A later load describes a card better, so cards with new rows take one of these and others keep
     theirs. A kept row goes when its transaction is loaded again for another card; then an
     older transaction describes the card. Only for such cards all rows ``seen`` so far are searched."""
-    new = loaded_cards(loaded).persist()
+    new = _computed(loaded_cards(loaded))
     old = before.join(new.select("card_number"), "card_number", "left_anti")
     numbers = old.select(F.col("trans_num").alias("again")).distinct()
     replaced = F.col("trans_num").eqNullSafe(F.col("again"))
-    again = loaded.select("trans_num").join(numbers, replaced, "left_semi").select(F.col("trans_num").alias("again")).distinct().persist()
-    moved = old.join(again, replaced, "left_semi").select("card_number").persist()
+    again = loaded.select("trans_num").join(numbers, replaced, "left_semi").select(F.col("trans_num").alias("again")).distinct()
+    again = _computed(again)
+    moved = _computed(old.join(again, replaced, "left_semi").select("card_number"))
     result = new.unionByName(old.join(again, replaced, "left_anti"))
     if not moved.isEmpty():
         result = result.unionByName(_searched(seen, moved))
@@ -136,5 +146,5 @@ def replay_snapshots(store: TableStore, raw: DataFrame, name: str = SNAP_CUSTOME
 
 def attributes_at_load(fact_transactions: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each transaction with the customer attributes in force when it was loaded."""
-    f = fact_transactions.select("transaction_key", "trans_num", "card_number", "_source_loaded_at")
+    f = fact_transactions.select(*LOADED_COLUMNS)
     return point_in_time(f, snapshots, "card_number", "_source_loaded_at", TRACKED_COLUMNS)

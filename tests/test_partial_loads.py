@@ -140,3 +140,19 @@ def test_merges_and_reads_shuffle_no_file_paths(spark, codes, tmp_path, monkeypa
         join = next(i for i, line in enumerate(plan.splitlines()) if "Join " in line)
         assert "file_path" not in plan.splitlines()[join] and "substring_index" in "".join(plan.splitlines()[join:])
     assert sorted(map(tuple, table.collect())) == [("a", "02"), ("b", "01")]
+
+
+def test_staged_columns_alone_are_those_of_the_whole_row(spark):
+    raw = made_up_loads(spark, 7)
+    raw = raw.union(raw.withColumn("cc_num", raw["cc_num"] + 1))  # versions that only the card tells apart
+    for columns in (["trans_num"], ["trans_num", "card_number", "_source_loaded_at"], ["city", "trans_num"]):
+        part = staging.stage_transactions(raw, columns)
+        assert_same_rows(part.collect(), staging.stage_transactions(raw).select(*columns).collect())
+    assert "job" not in staging.stage_transactions(raw, ["trans_num", "card_number"])._jdf.queryExecution().optimizedPlan().toString().split("LogicalRDD")[0]
+
+
+def test_a_few_cards_leave_a_load_unshuffled(spark):
+    raw = made_up_loads(spark, 8)
+    cards = history._computed(raw.selectExpr("cc_num AS card_number").where("card_number < 3").distinct())
+    plan = raw.join(cards, raw["cc_num"] == cards["card_number"], "left_semi")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
